@@ -65,3 +65,111 @@ load_subcategory = _loader("subcategory")
 load_product = _loader("product")
 load_order_item = _loader("order_item")
 load_base_margin = _loader("base_margin")
+
+
+# -- whole-model and star loads ------------------------------------------------------------------
+
+from pyspark.sql import types as T  # noqa: E402
+
+from tessera.plans import retail_star as S  # noqa: E402
+
+
+def star_store(spark: SparkSession, root: str) -> BatchStore:
+    return BatchStore(spark, root, S.STAR_SCHEMAS)
+
+
+def load_model_batch(store: BatchStore, stage_rows: DataFrame, note: str | None = None,
+                     stop_after: str | None = None) -> dict[str, int]:
+    """Runs the fifteen loads on ``stage_rows`` as one batch and publishes it."""
+    batch = store.begin(note=note)
+    added = M.run_loads(stage_rows, batch, stop_after=stop_after)
+    batch.commit()
+    return added
+
+
+def load_star_batch(model: BatchStore, star: BatchStore, note: str | None = None,
+                    tables: list[str] | None = None) -> dict[str, int]:
+    """Runs the star loads from the published model as one batch and publishes it."""
+    batch = star.begin(note=note)
+    added = S.run_star_loads(model.table, batch, tables)
+    batch.commit()
+    return added
+
+
+_COUNTS = T.StructType([T.StructField("table_name", T.StringType()),
+                        T.StructField("rows_added", T.LongType()),
+                        T.StructField("rows_total", T.LongType())])
+
+
+def norm_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the whole stage into an empty model as one batch; rows added and total per table."""
+    store = model_store(spark, fresh_folder(spark, "model"))
+    added = load_model_batch(store, stage(spark, data_dir), note="full load")
+    return spark.createDataFrame(
+        [(t, added.get(t, 0), store.rows_total(t)) for t in M.MODEL_TABLES], _COUNTS)
+
+
+def single_star_load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Builds the model, then ``table`` (and, for the fact, every dimension) into an empty star;
+    returns the star table."""
+    model = model_store(spark, fresh_folder(spark, "model"))
+    load_model_batch(model, stage(spark, data_dir), note="full load")
+    star = star_store(spark, fresh_folder(spark, "star"))
+    tables = S.STAR_TABLES if table == "dw_data" else [table]
+    load_star_batch(model, star, note=f"load {table}", tables=tables)
+    return star.table(table)
+
+
+def _star_loader(table: str):
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return single_star_load(spark, data_dir, table)
+    run.__name__ = f"load_{table}"
+    run.__doc__ = f"The {table} table loaded from a fresh model into an empty star."
+    return run
+
+
+load_dw_segment = _star_loader("dw_segment")
+load_dw_customer = _star_loader("dw_customer")
+load_dw_period = _star_loader("dw_period")
+load_dw_location = _star_loader("dw_location")
+load_dw_product = _star_loader("dw_product")
+load_dw_fact = _star_loader("dw_data")
+
+
+def dw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the model, then loads the five dimensions and the fact into an empty star as one
+    batch; rows added and total per star table."""
+    model = model_store(spark, fresh_folder(spark, "model"))
+    load_model_batch(model, stage(spark, data_dir), note="full load")
+    star = star_store(spark, fresh_folder(spark, "star"))
+    added = load_star_batch(model, star, note="full load")
+    return spark.createDataFrame(
+        [(t, added.get(t, 0), star.rows_total(t)) for t in S.STAR_TABLES], _COUNTS)
+
+
+def build_warehouse(spark: SparkSession, stage_rows: DataFrame, model_root: str,
+                    star_root: str) -> tuple[BatchStore, BatchStore]:
+    """Staging rows to normalized model to star schema; each layer published as one batch.
+    Running it again on the same rows publishes batches that add nothing."""
+    model = model_store(spark, model_root)
+    load_model_batch(model, stage_rows, note="stage to model")
+    star = star_store(spark, star_root)
+    load_star_batch(model, star, note="model to star")
+    return model, star
+
+
+_LAYERS = T.StructType([T.StructField("table_name", T.StringType()),
+                        T.StructField("layer", T.StringType()),
+                        T.StructField("rows_total", T.LongType())])
+
+
+def layer_counts(spark: SparkSession, model: BatchStore, star: BatchStore) -> DataFrame:
+    rows = ([(t, "model", model.rows_total(t)) for t in M.MODEL_TABLES]
+            + [(t, "star", star.rows_total(t)) for t in S.STAR_TABLES])
+    return spark.createDataFrame(rows, _LAYERS)
+
+
+def stage_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    model, star = build_warehouse(spark, stage(spark, data_dir), fresh_folder(spark, "model"),
+                                  fresh_folder(spark, "star"))
+    return layer_counts(spark, model, star)

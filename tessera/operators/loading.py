@@ -27,19 +27,28 @@ def new_rows(candidates: DataFrame, existing: DataFrame, columns: list[str]) ->
     return set_minus(candidates.select(*columns), existing.select(*columns))
 
 
-def append_keyed(candidates: DataFrame, existing: DataFrame, key: str,
-                 columns: list[str]) -> tuple[DataFrame, int]:
+def append_keyed(candidates: DataFrame, existing: DataFrame, key: str, columns: list[str],
+                 existing_rows: int | None = None) -> tuple[DataFrame, int]:
     """The rows to append to ``existing``: new distinct ``columns`` of ``candidates``, keyed
     ``max(key) + 1, ...`` in ascending order of ``columns`` (NULLs first).
 
     Returns the keyed rows and their number. The new rows are counted once; that count both
-    checks the bound for the key plan and reports the load's size.
+    checks the bound for the key plan and reports the load's size. When the caller knows the
+    table's row count (``existing_rows``), keys are taken to be dense (``1..n``, as this
+    function assigns them), which saves scanning the table for its largest key, and an empty
+    table skips the set difference.
     """
-    fresh = new_rows(candidates, existing, columns)
+    if existing_rows == 0:
+        fresh = candidates.select(*columns).distinct()
+    else:
+        fresh = new_rows(candidates, existing, columns)
     n = fresh.count()
     if n == 0:
         return fresh.select(F.lit(None).cast("bigint").alias(key), *columns).limit(0), 0
-    start = existing.agg(F.max(key)).first()[0] or 0
+    if existing_rows is None:
+        start = existing.agg(F.max(key)).first()[0] or 0
+    else:
+        start = existing_rows
     return assign_surrogate_keys(fresh, key, columns, start=start, count=n), n
 
 

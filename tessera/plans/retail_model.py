@@ -301,7 +301,8 @@ def run_loads(stage: DataFrame, batch, loads: list[str] | None = None,
     for load in loads or LOADS:
         target = TARGET_BY_NAME[LOAD_TARGET[load]]
         rows, n = append_keyed(candidates(load, stage, batch.table), batch.table(target.name),
-                               target.key, target.columns)
+                               target.key, target.columns,
+                               existing_rows=batch.rows_total(target.name))
         batch.write(target.name, rows, count=n)
         added[target.name] = added.get(target.name, 0) + n
         if load == stop_after:

@@ -132,6 +132,10 @@ class Batch:
         self.rows_added[table] = self.rows_added.get(table, 0) + count
         return path
 
+    def rows_total(self, name: str) -> int:
+        """Rows of ``name`` visible to this batch: published rows plus this batch's."""
+        return self.store.rows_total(name) + self.rows_added.get(name, 0)
+
     def table(self, name: str) -> DataFrame:
         """Published rows of ``name`` plus this batch's rows."""
         parts = [(c.batch_id, c.attempt) for c in self.store.commits()
