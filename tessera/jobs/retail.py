@@ -173,3 +173,147 @@ def stage_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     model, star = build_warehouse(spark, stage(spark, data_dir), fresh_folder(spark, "model"),
                                   fresh_folder(spark, "star"))
     return layer_counts(spark, model, star)
+
+
+# -- reports over the star, the category walk, stage preparation -----------------------------------
+
+from tessera.operators.dedupe import latest_per_key  # noqa: E402
+from tessera.operators.hierarchy import walk_to_roots  # noqa: E402
+from tessera.plans import star_reports as SR  # noqa: E402
+from tessera.sources.catalog import save_table  # noqa: E402
+
+
+def _built_star(spark: SparkSession, data_dir: str):
+    _, star = build_warehouse(spark, stage(spark, data_dir), fresh_folder(spark, "model"),
+                              fresh_folder(spark, "star"))
+    return star.table
+
+
+def star_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SR.sales_by_month(_built_star(spark, data_dir))
+
+
+def star_sales_by_region_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SR.sales_by_region_category(_built_star(spark, data_dir))
+
+
+def star_top_products_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SR.top_products_by_profit(_built_star(spark, data_dir))
+
+
+def star_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SR.customer_value(_built_star(spark, data_dir))
+
+
+def star_ship_lag_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SR.ship_lag_by_mode(_built_star(spark, data_dir))
+
+
+def star_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SR.distinct_customers(_built_star(spark, data_dir))
+
+
+def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth, root and full path of every row of the category table the model load builds."""
+    store = model_store(spark, fresh_folder(spark, "model"))
+    batch = store.begin(note="categories")
+    M.run_loads(stage(spark, data_dir), batch, M.loads_for("subcategory"))
+    batch.commit()
+    walked = walk_to_roots(store.table("category"), "category_id", "parent_category_id",
+                           "category_name")
+    return walked.select("category_id", "category_name", "depth",
+                         F.col("root_id").alias("root_category_id"), "path")
+
+
+PREPARED_STAGE_TABLE = "retail_stage_prepared"
+
+
+def prepare_current_lines(raw: DataFrame) -> DataFrame:
+    """One current row per order line: empty strings become NULL and, of the extracts of a line,
+    the latest wins (rows equal in line id and extraction time are identical copies)."""
+    return latest_per_key(M.prepare_stage(raw), ["row_id"], "extracted_at")
+
+
+def stage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validates the raw extract files against the declared layout, prepares one current row per
+    order line and writes it as table ``retail_stage_prepared``."""
+    folder = fresh_folder(spark, "stage-ingest")
+    return save_table(prepare_current_lines(raw_stage(spark, data_dir)), PREPARED_STAGE_TABLE,
+                      f"{folder}/{PREPARED_STAGE_TABLE}")
+
+
+def arrival_report(raw: DataFrame) -> DataFrame:
+    """Per month of arrival in staging: rows, late rows (more than 30 days after the order
+    date), surplus exact copies and restated lines (a line id seen before with an earlier
+    extraction time)."""
+    late = F.col("extracted_at") > (F.col("order_date").cast("timestamp_ntz")
+                                    + F.expr("INTERVAL 30 DAYS"))
+    month = F.trunc(F.to_date("extracted_at"), "month").alias("arrival_month")
+    pairs = raw.groupBy(month, "row_id", "extracted_at").agg(
+        F.count(F.lit(1)).alias("copies"), F.count(F.when(late, 1)).alias("late"))
+    first_seen = raw.groupBy("row_id").agg(F.min("extracted_at").alias("first_extracted_at"))
+    marked = pairs.join(first_seen, "row_id")
+    return marked.groupBy("arrival_month").agg(
+        F.sum("copies").alias("n_rows"), F.sum("late").alias("late_rows"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("repeat_rows"),
+        F.count(F.when(F.col("extracted_at") > F.col("first_extracted_at"), 1))
+        .alias("restated_rows"))
+
+
+def stage_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrival_report(raw_stage(spark, data_dir))
+
+
+# -- incremental and restarted loads -----------------------------------------------------------------
+
+_INCREMENTAL = T.StructType([T.StructField("table_name", T.StringType()),
+                             T.StructField("rows_after_batch_1", T.LongType()),
+                             T.StructField("rows_after_batch_2", T.LongType()),
+                             T.StructField("rows_added_by_rerun", T.LongType())])
+
+
+def incremental_load(spark: SparkSession, stage_rows: DataFrame, root: str,
+                     split_date: str = "2012-01-01", overlap_from: str = "2011-01-01") -> DataFrame:
+    """Loads the stage in two overlapping batches (orders before ``split_date``; orders from
+    ``overlap_from`` or undated), then repeats the second batch. Rows of the first batch keep
+    their keys; the second batch keys only rows not loaded yet. Returns row counts per table."""
+    store = model_store(spark, root)
+    first = stage_rows.where(F.col("order_date") < F.lit(split_date).cast("date"))
+    second = stage_rows.where((F.col("order_date") >= F.lit(overlap_from).cast("date"))
+                              | F.col("order_date").isNull())
+    load_model_batch(store, first, note="batch 1")
+    after_1 = {t: store.rows_total(t) for t in M.MODEL_TABLES}
+    load_model_batch(store, second, note="batch 2")
+    after_2 = {t: store.rows_total(t) for t in M.MODEL_TABLES}
+    rerun = load_model_batch(store, second, note="batch 2 again")
+    return spark.createDataFrame(
+        [(t, after_1[t], after_2[t], rerun.get(t, 0)) for t in M.MODEL_TABLES], _INCREMENTAL)
+
+
+def norm_load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental_load(spark, stage(spark, data_dir), fresh_folder(spark, "model-incremental"))
+
+
+_RESTART = T.StructType([T.StructField("table_name", T.StringType()),
+                         T.StructField("rows_total", T.LongType()),
+                         T.StructField("visible_before_restart", T.LongType())])
+
+
+def restarted_load(spark: SparkSession, stage_rows: DataFrame, root: str,
+                   stop_after: str = "order") -> DataFrame:
+    """A full load stopped after load ``stop_after`` (its tables written, the batch unpublished),
+    then started again. Reports what a reader saw between stop and restart and the final totals."""
+    store = model_store(spark, root)
+    try:
+        load_model_batch(store, stage_rows, note="interrupted", stop_after=stop_after)
+    except M.LoadStopped:
+        pass
+    reader = model_store(spark, root)
+    visible = {t: reader.table(t).count() for t in M.MODEL_TABLES}
+    load_model_batch(store, stage_rows, note="restart")
+    return spark.createDataFrame(
+        [(t, store.rows_total(t), visible[t]) for t in M.MODEL_TABLES], _RESTART)
+
+
+def norm_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restarted_load(spark, stage(spark, data_dir), fresh_folder(spark, "model-restart"))
