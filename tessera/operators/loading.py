@@ -8,6 +8,7 @@ the same input therefore appends nothing the second time.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,3 +66,26 @@ def append_carried(candidates: DataFrame, existing: DataFrame, key: str,
             raise ValueError(f"key {key}={clashes[0][0]} would repeat: the source changed an "
                              f"attribute of an already loaded row")
     return fresh, n
+
+
+def load_keyed(batch, table: str, candidates: DataFrame, key: str, columns: list[str]) -> int:
+    """Appends to ``table`` of ``batch`` the new distinct rows of ``candidates``, keyed after the
+    rows the batch sees. Returns the number of rows appended.
+
+    The new rows are persisted (memory, spilling to disk) between counting and writing, so the
+    candidate plan runs once; a lost executor's blocks are recomputed from lineage.
+    """
+    existing_rows = batch.rows_total(table)
+    if existing_rows == 0:
+        fresh = candidates.select(*columns).distinct()
+    else:
+        fresh = new_rows(candidates, batch.table(table), columns)
+    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = fresh.count()
+        if n:
+            batch.write(table, assign_surrogate_keys(fresh, key, columns, start=existing_rows,
+                                                     count=n), count=n)
+        return n
+    finally:
+        fresh.unpersist()

@@ -287,27 +287,66 @@ class LoadStopped(RuntimeError):
     """Raised when a load run is stopped on request before its batch is published."""
 
 
+def waves(loads: list[str], parents: dict[str, list[str]]) -> list[list[str]]:
+    """Groups ``loads`` into waves: each load comes after every parent it depends on, and loads
+    of one wave are independent of each other."""
+    level: dict[str, int] = {}
+
+    def depth(name: str) -> int:
+        if name not in level:
+            level[name] = 1 + max((depth(p) for p in parents[name]), default=-1)
+        return level[name]
+
+    out: dict[int, list[str]] = {}
+    for name in loads:
+        out.setdefault(depth(name), []).append(name)
+    return [out[k] for k in sorted(out)]
+
+
+def run_waves(jobs: list[list[str]], run_one) -> None:
+    """Runs ``run_one(name)`` for every name, wave by wave; the names of one wave run as
+    concurrent Spark jobs, which keeps the cluster busy while each small load waits on its own
+    short stages. The first error stops the run after its wave."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    for wave in jobs:
+        if not wave:
+            continue
+        if len(wave) == 1:
+            run_one(wave[0])
+            continue
+        with ThreadPoolExecutor(max_workers=len(wave)) as pool:
+            for future in [pool.submit(run_one, name) for name in wave]:
+                future.result()
+
+
 def run_loads(stage: DataFrame, batch, loads: list[str] | None = None,
               stop_after: str | None = None) -> dict[str, int]:
-    """Runs ``loads`` (default: all fifteen) in order into ``batch``; each load sees the rows of
-    the loads before it. Returns rows appended per model table. The batch is not published here.
+    """Runs ``loads`` (default: all fifteen) into ``batch``, each after the loads it depends on
+    and seeing their rows; independent loads run concurrently. Returns rows appended per model
+    table. The batch is not published here.
 
-    ``stop_after`` names a load after which the run raises :class:`LoadStopped`, leaving the
-    batch unpublished, as a job killed at that point would; recovery drills use it.
+    ``stop_after`` names a load after whose wave the run raises :class:`LoadStopped`, leaving
+    the batch unpublished, as a job killed at that point would; recovery drills use it.
     """
-    from tessera.operators.loading import append_keyed
+    from tessera.operators.loading import load_keyed
 
     added: dict[str, int] = {}
-    for load in loads or LOADS:
+
+    def run_one(load: str) -> None:
         target = TARGET_BY_NAME[LOAD_TARGET[load]]
-        rows, n = append_keyed(candidates(load, stage, batch.table), batch.table(target.name),
-                               target.key, target.columns,
-                               existing_rows=batch.rows_total(target.name))
-        batch.write(target.name, rows, count=n)
-        added[target.name] = added.get(target.name, 0) + n
-        if load == stop_after:
-            raise LoadStopped(f"stopped after load {load}")
-    return added
+        added[load] = load_keyed(batch, target.name, candidates(load, stage, batch.table),
+                                 target.key, target.columns)
+
+    selected = loads or LOADS
+    for wave in waves(selected, PARENTS):
+        run_waves([wave], run_one)
+        if stop_after in wave:
+            raise LoadStopped(f"stopped after load {stop_after}")
+    totals: dict[str, int] = {}
+    for load, n in added.items():
+        totals[LOAD_TARGET[load]] = totals.get(LOAD_TARGET[load], 0) + n
+    return totals
 
 
 # ---------------------------------------------------------------------------------------------

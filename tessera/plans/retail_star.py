@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.scalars import month_label, quarter_label
-from tessera.operators.loading import append_carried, append_keyed
+from tessera.operators.loading import append_carried, append_keyed, load_keyed
 from tessera.plans.retail_model import MODEL_CTES as _MODEL_CTES
 from tessera.plans.retail_model import Target
 
@@ -168,26 +168,31 @@ def _with_calendar(keyed: DataFrame) -> DataFrame:
 
 
 def run_star_loads(model, batch, tables: list[str] | None = None) -> dict[str, int]:
-    """Runs the star loads (default: the five dimensions, then the fact) into ``batch``, reading
-    the model through ``model(name)``. Returns rows appended per star table."""
+    """Runs the star loads (default: the five dimensions concurrently, then the fact) into
+    ``batch``, reading the model through ``model(name)``. Returns rows appended per table."""
+    from tessera.plans.retail_model import run_waves
+
     added: dict[str, int] = {}
-    for table in tables or STAR_TABLES:
+
+    def run_one(table: str) -> None:
         target = STAR_TARGET_BY_NAME[table]
         if table == "dw_data":
             check_single_margin(model)
         cands = star_candidates(table, model, batch.table)
-        existing = batch.table(table)
         if table in CARRIED_KEYS:
-            rows, n = append_carried(cands, existing, target.key, target.columns)
+            rows, n = append_carried(cands, batch.table(table), target.key, target.columns)
+            batch.write(table, rows, count=n)
         elif table == "dw_period":
-            rows, n = append_keyed(cands, existing, target.key, ["period_dt"],
+            rows, n = append_keyed(cands, batch.table(table), target.key, ["period_dt"],
                                    existing_rows=batch.rows_total(table))
-            rows = _with_calendar(rows)
+            batch.write(table, _with_calendar(rows), count=n)
         else:
-            rows, n = append_keyed(cands, existing, target.key, target.columns,
-                                   existing_rows=batch.rows_total(table))
-        batch.write(table, rows, count=n)
+            n = load_keyed(batch, table, cands, target.key, target.columns)
         added[table] = n
+
+    selected = tables or STAR_TABLES
+    dims = [t for t in selected if t != "dw_data"]
+    run_waves([dims] + ([["dw_data"]] if "dw_data" in selected else []), run_one)
     return added
 
 

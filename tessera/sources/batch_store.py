@@ -15,6 +15,7 @@ step safe to repeat after a lost executor or a killed job. One writer per store
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from dataclasses import dataclass, field
 
@@ -114,6 +115,7 @@ class Batch:
     note: str | None = None
     rows_added: dict[str, int] = field(default_factory=dict)
     writes: int = 0
+    _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     def write(self, table: str, rows: DataFrame, count: int | None = None) -> str | None:
         """Appends ``rows`` to ``table`` within this batch; returns the folder written, if any.
@@ -126,10 +128,12 @@ class Batch:
             count = aligned.count()
         path = None
         if count:
-            self.writes += 1
-            path = f"{self.store._path(table, self.batch_id, self.attempt)}/w={self.writes}"
+            with self._lock:
+                self.writes += 1
+                path = f"{self.store._path(table, self.batch_id, self.attempt)}/w={self.writes}"
             aligned.write.mode("errorifexists").parquet(path)
-        self.rows_added[table] = self.rows_added.get(table, 0) + count
+        with self._lock:
+            self.rows_added[table] = self.rows_added.get(table, 0) + count
         return path
 
     def rows_total(self, name: str) -> int:
