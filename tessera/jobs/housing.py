@@ -76,3 +76,75 @@ def owner_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.price_quantiles(H.clean(_sales(spark, data_dir)))
+
+
+# -- incremental cleaning ----------------------------------------------------------------------
+
+from pyspark.sql import functions as F  # noqa: E402
+from pyspark.sql import types as T  # noqa: E402
+
+from tessera.sources.batch_store import BatchStore  # noqa: E402
+
+_BATCH = "batch_id"
+
+
+class IncrementalCleaner:
+    """Keeps a cleaned sales table current as raw sales arrive in batches.
+
+    Filling and deduplication only look at sales of the same parcel, so the clean rows of a
+    parcel depend on that parcel's raw rows alone. A batch therefore re-cleans just the parcels
+    it touches (their earlier raw rows plus the new ones) and publishes, atomically, the new raw
+    rows, the touched parcels and their clean rows. The current table keeps, for every parcel,
+    the clean rows of the latest batch that touched it: a later batch can fill an earlier sale's
+    address or bring a lower-id repeat that replaces a stored row. Batch ids are chosen by the
+    caller (for example the sale year); applying a published batch again changes nothing, and
+    after a stop the next run continues with the first batch not yet published.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        clean_schema = H.clean(spark.createDataFrame([], HOUSING_SALES_SCHEMA)).schema
+        self.clean_columns = clean_schema.fieldNames()
+        with_batch = T.StructType(list(clean_schema.fields) + [T.StructField(_BATCH, T.LongType())])
+        parcels = T.StructType([T.StructField("ParcelID", T.StringType()),
+                                T.StructField(_BATCH, T.LongType())])
+        self.store = BatchStore(spark, root, {"raw": HOUSING_SALES_SCHEMA, "clean": with_batch,
+                                              "parcels": parcels})
+
+    def apply(self, batch_id: int, rows: DataFrame) -> bool:
+        """Merges raw ``rows`` as batch ``batch_id``; returns False if it was already applied."""
+        self.store._commits = None
+        if self.store.is_committed(batch_id):
+            return False
+        received = self.store.table("raw")
+        new_raw = rows.join(received.select("UniqueID"), "UniqueID", "left_anti").select(
+            *HOUSING_SALES_SCHEMA.fieldNames())
+        touched = new_raw.select("ParcelID").distinct()
+        parcel_rows = received.join(touched, "ParcelID", "left_semi").unionByName(new_raw)
+        cleaned = H.clean(parcel_rows).withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+        batch = self.store.begin(batch_id, note=f"batch {batch_id}")
+        batch.write("raw", new_raw)
+        batch.write("parcels", touched.withColumn(_BATCH, F.lit(batch_id).cast("bigint")))
+        batch.write("clean", cleaned)
+        batch.commit()
+        return True
+
+    def current(self) -> DataFrame:
+        """The cleaned table as of the last published batch."""
+        self.store._commits = None
+        latest = self.store.table("parcels").groupBy("ParcelID").agg(F.max(_BATCH).alias(_BATCH))
+        return (self.store.table("clean").join(latest, ["ParcelID", _BATCH], "left_semi")
+                .select(*self.clean_columns))
+
+
+SALE_YEARS = [2013, 2014, 2015, 2016]
+
+
+def clean_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleans the sales in yearly batches (2013 to 2016, in order) into a stored table and returns
+    the table after the last batch, which equals the whole-table cleaning."""
+    cleaner = IncrementalCleaner(spark, fresh_folder(spark, "housing-incremental"))
+    sales = _sales(spark, data_dir)
+    for year in SALE_YEARS:
+        cleaner.apply(year, sales.where(F.year("SaleDate") == year))
+    return cleaner.current()

@@ -85,3 +85,19 @@ def test_dedupe_groups_nulls_and_keeps_lowest_id(spark):
     assert sorted(r.UniqueID for r in H.dedupe(df).collect()) == [7, 8]
     report = H.duplicate_report(df).collect()
     assert [(r.UniqueID, r.kept_unique_id) for r in report] == [(9, 7)]
+
+
+def test_incremental_batches_equal_whole_cleaning(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    sales = J._sales(spark, sf001)
+    cleaner = J.IncrementalCleaner(spark, str(tmp_path / "inc"))
+    for year in (2013, 2014):
+        assert cleaner.apply(year, sales.where(F.year("SaleDate") == year))
+    so_far = sales.where(F.year("SaleDate") <= 2014)
+    assert sorted(map(tuple, cleaner.current().collect())) == sorted(map(tuple, H.clean(so_far).collect()))
+    assert not cleaner.apply(2014, sales.where(F.year("SaleDate") == 2014))
+    restarted = J.IncrementalCleaner(spark, str(tmp_path / "inc"))
+    for year in J.SALE_YEARS:
+        restarted.apply(year, sales.where(F.year("SaleDate") == year))
+    assert_same_rows(restarted.current(), sf001, H.CLEAN_SQL)
