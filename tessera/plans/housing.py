@@ -233,13 +233,15 @@ CLEAN_AS_WRITTEN_SQL = ("SELECT " + _ALL.format(addr=_PROPERTY_SPLIT, vac="SoldA
 
 PRICE_BY_CITY_YEAR_SQL = f"""
 SELECT trim(City) AS city, CAST(year(SaleDate) AS INTEGER) AS sale_year, count(*) AS n_sales,
-       sum(SalePrice) AS total_price, CAST(sum(SalePrice) AS DOUBLE) / count(*) AS avg_price
+       CAST(sum(SalePrice) AS DECIMAL(22,2)) AS total_price,
+       CAST(sum(SalePrice) AS DOUBLE) / count(*) AS avg_price
 FROM ({CLEAN_SQL}) c GROUP BY 1, 2
 """
 
 OWNER_PORTFOLIO_SQL = f"""
 SELECT OwnerName, count(DISTINCT ParcelID) AS n_parcels, count(*) AS n_sales,
-       sum(SalePrice) AS total_price, min(SaleDate) AS first_sale, max(SaleDate) AS last_sale
+       CAST(sum(SalePrice) AS DECIMAL(22,2)) AS total_price, min(SaleDate) AS first_sale,
+       max(SaleDate) AS last_sale
 FROM ({CLEAN_SQL}) c WHERE OwnerName IS NOT NULL GROUP BY OwnerName
 HAVING count(DISTINCT ParcelID) >= 2
 """
