@@ -317,3 +317,11 @@ def restarted_load(spark: SparkSession, stage_rows: DataFrame, root: str,
 
 def norm_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return restarted_load(spark, stage(spark, data_dir), fresh_folder(spark, "model-restart"))
+
+
+def loss_line_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of loss for every order line of the last year, learned from earlier lines
+    of the prepared stage (one current row per line)."""
+    from tessera.plans.loss_model import score_losses
+
+    return score_losses(prepare_current_lines(raw_stage(spark, data_dir)))
