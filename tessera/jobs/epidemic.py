@@ -125,8 +125,8 @@ def peak_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.peak_rate_quantiles(_deaths(spark, data_dir))
 
 
-# The reporting script's reports in script order, with the report functions that produce them.
-SCRIPT_ORDER = [
+# The reports of a full reporting run, in the order they run.
+REPORT_ORDER = [
     "epi_death_rate", "epi_infection_rate", "epi_peak_infection", "epi_deaths_by_location",
     "epi_deaths_by_continent", "epi_global_totals", "epi_daily_totals",
     "epi_vaccinations_running", "epi_progress_first_500", "epi_percent_vaccinated",
@@ -136,7 +136,7 @@ SCRIPT_ORDER = [
 
 def run_reports(spark: SparkSession, deaths: DataFrame, vaccinations: DataFrame,
                 folder: str) -> DataFrame:
-    """Runs the whole reporting script in order.
+    """Runs every report in order.
 
     Every report is stored as a table named after it (readable by name afterwards), the progress
     rows are stored as ``percent_population_vaccinated`` and published as a view. Returns one row
@@ -156,7 +156,7 @@ def run_reports(spark: SparkSession, deaths: DataFrame, vaccinations: DataFrame,
         "epi_progress_view": lambda: publish_progress(spark, deaths, vaccinations),
     }
     counts = []
-    for seq, name in enumerate(SCRIPT_ORDER, start=1):
+    for seq, name in enumerate(REPORT_ORDER, start=1):
         result = builders[name]()
         stored = save_table(result, name, f"{folder}/reports/{name}")
         counts.append((name, seq, stored.count()))

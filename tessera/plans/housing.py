@@ -78,8 +78,8 @@ def vacant_recode(sales: DataFrame) -> DataFrame:
 
 
 def vacant_recode_as_written(sales: DataFrame) -> DataFrame:
-    """The recode as the cleaning script literally wrote it: each branch returns a comparison
-    that is false, so both one-letter codes become the text '0'."""
+    """The literal form of the recode, whose branches return a comparison instead of a value:
+    the comparison is false, so both one-letter codes become the text '0'."""
     upper = F.upper(F.col("SoldAsVacant"))
     literal = (F.when(upper.isin("Y", "N"), F.lit("0")).otherwise(F.col("SoldAsVacant")))
     return sales.select("UniqueID", "SoldAsVacant", literal.alias("sold_as_vacant_recoded"))
@@ -118,8 +118,8 @@ def clean(sales: DataFrame) -> DataFrame:
 
 
 def clean_as_written(sales: DataFrame) -> DataFrame:
-    """Only the steps the cleaning script stores: split both raw addresses, remove repeated
-    records and drop the raw addresses. No fill, no recode."""
+    """The cleaning without fill and recode: split both raw addresses, remove repeated records
+    (judged on the raw address) and drop the raw addresses."""
     split = split_owner(split_property(sales))
     return _drop_raw_addresses(dedupe(split))
 
