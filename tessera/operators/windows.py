@@ -15,12 +15,14 @@ from tessera.functions.scalars import null_safe_on
 
 
 def running_sum(df: DataFrame, partition_by: list[str], order_by: str, value: str,
-                output: str) -> DataFrame:
+                output: str, null_keys: bool = True) -> DataFrame:
     """Adds ``output`` = sum of ``value`` over the rows of the same partition whose ``order_by``
     value is at most this row's (a RANGE frame: rows on the same day share one total).
 
     NULL values are skipped, so the total is NULL until the first non-NULL value. NULL partition
-    keys form their own group, as they would in a window.
+    keys form their own group, as they would in a window. Callers whose keys cannot be NULL
+    (they come from an equi-join) pass ``null_keys=False``: the join back is then a plain
+    equi-join, which can reuse the partitioning the input already has.
     """
     steps = df.groupBy(*partition_by, order_by).agg(F.sum(value).alias("__step"))
     frame = (Window.partitionBy(*partition_by).orderBy(order_by)
@@ -29,7 +31,11 @@ def running_sum(df: DataFrame, partition_by: list[str], order_by: str, value: st
                           F.sum("__step").over(frame).alias(output))
     keys = partition_by + [order_by]
     renamed = totals.select(*[F.col(f"__t_{c}").alias(c) for c in keys], output)
-    joined = df.alias("__l").join(renamed.alias("__r"), null_safe_on("__l", "__r", keys), "left")
+    if null_keys:
+        cond = null_safe_on("__l", "__r", keys)
+    else:
+        cond = [F.col(f"__l.{c}") == F.col(f"__r.{c}") for c in keys]
+    joined = df.alias("__l").join(renamed.alias("__r"), cond, "left")
     return joined.select(*[F.col(f"__l.{c}") for c in df.columns], F.col(f"__r.{output}"))
 
 

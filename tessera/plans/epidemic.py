@@ -124,7 +124,7 @@ def vaccinations_running(deaths: DataFrame, vaccinations: DataFrame) -> DataFram
         F.col("new_vaccinations").isNotNull() & ~contains_ignore_case("location", "unknown"))
     rows = pairs.select("continent", "location", "date", "population", "new_vaccinations")
     return (running_sum(rows, ["location"], "date", "new_vaccinations",
-                        "rolling_people_vaccinated").orderBy("location", "date"))
+                        "rolling_people_vaccinated", null_keys=False).orderBy("location", "date"))
 
 
 def progress_rows(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
@@ -134,7 +134,8 @@ def progress_rows(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     pairs = _paired(deaths, vaccinations).where(
         ~contains_ignore_case("location", "unknown") & F.col("continent").isNotNull())
     rows = pairs.select("continent", "location", "date", "population", "new_vaccinations")
-    return running_sum(rows, ["location"], "date", "new_vaccinations", "rolling_people_vaccinated")
+    return running_sum(rows, ["location"], "date", "new_vaccinations", "rolling_people_vaccinated",
+                       null_keys=False)
 
 
 def progress_first(deaths: DataFrame, vaccinations: DataFrame, k: int = 500) -> DataFrame:
