@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import language_mix, quality_gam, rule_ledger, toxic_segments
+from tessera.llm import (curriculum, language_mix, line_runs, quality_gam, rule_ledger, string_tiling,
+                         toxic_segments)
 from tessera.session import fresh_folder
 
 
@@ -51,3 +52,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, base verdict and filter verdict of every document."""
     return rule_ledger.judge(_table(spark, data_dir, "documents"))
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that it shares with others, as a digest of the kept text."""
+    kept = line_runs.drop_shared_lines(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the training mix takes, and when."""
+    folder = fresh_folder(spark, "document-sizes")
+    _table(spark, data_dir, "documents").select("doc_id", "source", curriculum.n_words().alias("size")) \
+        .write.parquet(folder)
+    mixed = curriculum.mix(spark.read.parquet(folder))
+    return (mixed.select("doc_id", "size", "source_size", "target", "taken", "positions")
+            .orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last()))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that contain a benchmark item, with the share of the item that they cover."""
+    return string_tiling.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
