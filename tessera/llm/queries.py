@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (curriculum, language_mix, line_runs, quality_gam, rule_ledger, string_tiling,
-                         toxic_segments)
+from tessera.llm import (curriculum, language_mix, line_runs, lsh_forest, quality_gam, rule_ledger,
+                         string_tiling, toxic_segments)
 from tessera.session import fresh_folder
 
 
@@ -73,3 +73,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that contain a benchmark item, with the share of the item that they cover."""
     return string_tiling.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, on shingles of four words."""
+    return lsh_forest.near_duplicates(_table(spark, data_dir, "documents"), width=4)
