@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (curriculum, language_mix, line_runs, lsh_forest, quality_gam, rule_ledger,
-                         string_tiling, toxic_segments)
+from tessera.llm import (curriculum, kneser_ney, language_mix, line_runs, lsh_forest, quality_gam,
+                         rule_ledger, string_tiling, toxic_segments)
 from tessera.session import fresh_folder
 
 
@@ -78,3 +78,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, on shingles of four words."""
     return lsh_forest.near_duplicates(_table(spark, data_dir, "documents"), width=4)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a word model and under plain word frequencies.
+
+    The models learn from the documents outside the held-out fifth.
+    """
+    docs = _table(spark, data_dir, "documents")
+    model = kneser_ney.train(docs.where(~_in_fold(5, 1)))
+    scored = docs.select("doc_id", _in_fold(5, 1).alias("held_out"), kneser_ney.score(model).alias("s"))
+    return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.n_tokens).alias("train_tokens"),
+                         "s.base_score", "s.score")
