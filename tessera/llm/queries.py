@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (curriculum, kneser_ney, language_mix, line_runs, lsh_forest, quality_gam,
-                         rule_ledger, string_tiling, toxic_segments)
+from tessera.llm import (curriculum, huffman_ids, kneser_ney, language_mix, line_runs, lsh_forest,
+                         quality_gam, rule_ledger, string_tiling, toxic_segments)
 from tessera.session import fresh_folder
 
 
@@ -90,3 +92,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = docs.select("doc_id", _in_fold(5, 1).alias("held_out"), kneser_ney.score(model).alias("s"))
     return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.n_tokens).alias("train_tokens"),
                          "s.base_score", "s.score")
+
+
+def tokenizer_file() -> str:
+    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the token ids of all documents, reads the files back and returns a digest per document."""
+    folder = fresh_folder(spark, "token-files")
+    huffman_ids.write_ids(_table(spark, data_dir, "documents"), folder, tokenizer_file())
+    return huffman_ids.digests(huffman_ids.read_ids(spark, folder))
