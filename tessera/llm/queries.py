@@ -90,7 +90,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     model = kneser_ney.train(docs.where(~_in_fold(5, 1)))
     scored = docs.select("doc_id", _in_fold(5, 1).alias("held_out"), kneser_ney.score(model).alias("s"))
-    return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.n_tokens).alias("train_tokens"),
+    return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
                          "s.base_score", "s.score")
 
 
