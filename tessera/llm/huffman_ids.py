@@ -107,25 +107,31 @@ class Decoder:
         return out.T.ravel()[:count]
 
 
+def id_type(tokenizer_path: str) -> str:
+    """The smallest little-endian integer type that holds every id of the tokenizer."""
+    return "<u2" if len(piece_encoder(tokenizer_path).n_bytes) <= 1 << 16 else "<u4"
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """The ids of every document with the end id, as packed 32-bit integers: rows of (doc_id, ids)."""
+    """The ids of every document with the end id, packed as ``id_type`` integers: rows of (doc_id, ids)."""
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = piece_encoder(tokenizer_path), np.array([end_id], np.uint32)
+        packed = id_type(tokenizer_path)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 ids = encoder.encode([text or "" for text in part.column(1).to_pylist()])
-                rows = [np.concatenate([own, end]).astype("<u4").tobytes() for own in ids]
+                rows = [np.concatenate([own, end]).astype(packed).tobytes() for own in ids]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(rows, pa.binary())], names=["doc_id", "ids"])
     return docs.select("doc_id", "text").mapInArrow(encoded, "doc_id bigint, ids binary")
 
 
-def count_ids(encoded: DataFrame) -> np.ndarray:
+def count_ids(encoded: DataFrame, packed: str) -> np.ndarray:
     """How often each id occurs over all documents; the result is as long as the vocabulary."""
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            own = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(total))
+            own = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), packed), minlength=len(total))
             own[: len(total)] += total
             total = own
         used = np.flatnonzero(total)
@@ -138,11 +144,11 @@ def count_ids(encoded: DataFrame) -> np.ndarray:
 
 def write_ids(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2) -> None:
     """Encodes all documents and writes the files described above."""
-    spark = docs.sparkSession
+    spark, packed = docs.sparkSession, id_type(tokenizer_path)
     scratch = fresh_folder(spark, "token-ids")
     encode_texts(docs, tokenizer_path, end_id).write.option("compression", "zstd").parquet(scratch)
     encoded = spark.read.parquet(scratch)
-    lengths = code_lengths(count_ids(encoded))
+    lengths = code_lengths(count_ids(encoded, packed))
     codes = canonical_codes(lengths)
     used = np.flatnonzero(lengths)
     spark.createDataFrame([(int(i), int(lengths[i])) for i in used], "id int, length int").coalesce(1) \
@@ -160,7 +166,7 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2
         for batch in batches:
             for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 doc_ids.append(doc_id)
-                parts.append(np.frombuffer(ids, "<u4"))
+                parts.append(np.frombuffer(ids, packed))
                 size += len(parts[-1])
                 if size >= BLOCK_IDS:
                     yield finish()
