@@ -107,75 +107,90 @@ def _prefix(depth: int) -> Column:
     return F.xxhash64("tree", F.lit(depth), *values)
 
 
-def candidates(sets: DataFrame) -> DataFrame:
-    """Distinct candidate pairs (a, b), a < b, of sets with the columns id and values."""
-    spark = sets.sparkSession
-    folder = fresh_folder(spark, "forest")
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def plant(sets: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The regions of all trees over sets with the columns id and values.
+
+    Returns the hub pairs (a, b) of the large regions and the members (id, region, part) of the small ones.
+    """
     trees = sets.select("id", "values", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     leaves = trees.select("id", "tree", _prefix(MIN_DEPTH).alias("region"))
     crowds = leaves.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")
-    leaves.join(crowds, "region").write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
+    shared = _written(leaves.join(crowds, "region"), f"{folder}/shared")
 
     large = shared.where(F.col("n") > REGION).select("id", "tree")
     reach = shared.groupBy("id").agg(F.sum("n").alias("reach"))
     levels = F.array(*[F.struct(F.lit(i).alias("level"), _prefix(depth).alias("region")) for i, depth in enumerate(DEPTHS)])
-    (large.join(sets.select("id", "values"), "id").join(reach, "id")
-     .select("id", "reach", "tree", F.explode(levels).alias("at")).select("id", "reach", "tree", "at.*")
-     .write.parquet(f"{folder}/deep"))
-    deep = spark.read.parquet(f"{folder}/deep")
+    deep = _written(large.join(sets.select("id", "values"), "id").join(reach, "id")
+                    .select("id", "reach", "tree", F.explode(levels).alias("at"))
+                    .select("id", "reach", "tree", "at.*"), f"{folder}/deep")
     regions = deep.groupBy("region", "level").agg(
         F.count("*").alias("n"), F.max(F.struct("reach", "id")).getField("id").alias("hub")).where("n > 1")
     placed = deep.select("id", "tree", "region").join(regions, "region")
-    to_hub = placed.where(F.col("n") > REGION).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+    to_hub = placed.where((F.col("n") > REGION) & (F.col("id") != F.col("hub"))).select(
+        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
     # The first prefix that is shared by few enough; what is still crowded at the last one is dealt into parts.
     first = placed.where((F.col("n") <= REGION) | (F.col("level") == len(DEPTHS) - 1)).groupBy("id", "tree").agg(
         F.min(F.struct("level", "region", "n")).alias("at")).select("id", "at.region", "at.n")
     part = F.pmod(F.xxhash64("id", "region"), F.ceil(F.col("n") / REGION))
     small = shared.where(F.col("n") <= REGION).select("id", "region", F.lit(0).cast("bigint").alias("part"))
-    members = small.union(first.select("id", "region", part.alias("part"))).groupBy("region", "part").agg(
-        F.sort_array(F.collect_set("id")).alias("ids"))
-    pairs = members.select(F.explode(F.flatten(F.transform("ids", lambda a, i: F.transform(
-        F.slice("ids", i + 2, F.size("ids")), lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("pair"))
-    return pairs.select("pair.*").union(to_hub).where("a < b").distinct()
+    return to_hub, small.union(first.select("id", "region", part.alias("part")))
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Returns doc_id, n_shingles, component_id and kept of every document.
+def neighbours(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) that share a small region and are not in one group (id, component) already."""
+    known = members.join(groups, "id", "left").select(
+        "region", "part", F.struct("id", F.coalesce("component", "id").alias("own")).alias("member"))
+    lists = known.groupBy("region", "part").agg(F.sort_array(F.collect_set("member")).alias("m"))
+    pairs = F.flatten(F.transform("m", lambda a, i: F.transform(
+        F.filter(F.slice("m", i + 2, F.size("m")), lambda b: b.own != a.own),
+        lambda b: F.struct(a.id.alias("a"), b.id.alias("b")))))
+    return lists.select(F.explode(pairs).alias("pair")).select("pair.*").distinct()
 
-    Documents are linked if their common shingles are at least ``percent`` % of all their shingles;
-    component_id is the smallest id that links lead to, and the document with that id is kept.
-    """
-    spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
-    folder = fresh_folder(spark, "near-duplicates")
-    docs.select("doc_id", signature("text", width).alias("s")).select("doc_id", "s.*").write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-    real = sets.where("n > 0 and doc_id is not null")
-    real.groupBy("n", "d1", "d2").agg(F.min("doc_id").alias("id"), F.first("values").alias("values")) \
-        .write.parquet(f"{folder}/classes")
-    classes = spark.read.parquet(f"{folder}/classes")
 
+def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
     # Similar sets have similar sizes and signatures; six standard deviations below the threshold is unlikely enough.
     agreeing = F.aggregate(F.zip_with("values", "other", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
     least = percent / 100 - 6 * (percent / 100 * (1 - percent / 100) / HASHES) ** 0.5
-    (candidates(classes.select("id", "values"))
-     .join(classes.select(F.col("id").alias("a"), F.col("n").alias("n_a"), "values"), "a")
-     .join(classes.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("values").alias("other")), "b")
-     .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (agreeing >= HASHES * least))
-     .select("a", "b", "n_a", "n_b").write.parquet(f"{folder}/pairs"))
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    docs.join(wanted, "doc_id", "left_semi").select("doc_id", shingle_set("text", width).alias("codes")) \
-        .write.parquet(f"{folder}/codes")
-    codes = spark.read.parquet(f"{folder}/codes")
+    likely = _written(
+        pairs.join(classes.select(F.col("id").alias("a"), F.col("n").alias("n_a"), "values"), "a")
+        .join(classes.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("values").alias("other")), "b")
+        .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (agreeing >= HASHES * least))
+        .select("a", "b", "n_a", "n_b"), f"{folder}/pairs")
+    wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
+    codes = _written(docs.join(wanted, "doc_id", "left_semi").select("doc_id", shingle_set("text", width).alias("codes")),
+                     f"{folder}/codes")
     common = F.arrow_udf(_common, "bigint")("codes_a", "codes_b")
-    links = (pairs.join(codes.select(F.col("doc_id").alias("a"), F.col("codes").alias("codes_a")), "a")
+    links = (likely.join(codes.select(F.col("doc_id").alias("a"), F.col("codes").alias("codes_a")), "a")
              .join(codes.select(F.col("doc_id").alias("b"), F.col("codes").alias("codes_b")), "b")
              .select("a", "b", "n_a", "n_b", common.alias("common"))
              .where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))))
-    groups = connected_components(links)
-    named = classes.select("n", "d1", "d2", "id").join(groups, "id", "left").select(
+    return _written(links.select("a", "b"), f"{folder}/links")
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Returns doc_id, n_shingles, component_id and kept of every document.
+
+    Documents are linked if their common shingles are at least ``percent`` % of all their shingles;
+    component_id is the smallest id that links lead to, and the document with that id is kept.
+    """
+    docs = docs.select("doc_id", "text")
+    folder = fresh_folder(docs.sparkSession, "near-duplicates")
+    sets = _written(docs.select("doc_id", signature("text", width).alias("s")).select("doc_id", "s.*"), f"{folder}/sets")
+    classes = _written(sets.where("n > 0 and doc_id is not null").groupBy("n", "d1", "d2").agg(
+        F.min("doc_id").alias("id"), F.first("values").alias("values")), f"{folder}/classes")
+
+    # Links to the hubs come first: in crowded regions they settle most groups, which need no further pairs.
+    to_hub, members = plant(classes.select("id", "values"), folder)
+    links = confirm(to_hub, classes, docs, width, percent, f"{folder}/hubs")
+    near = neighbours(members, connected_components(links))
+    links = links.union(confirm(near, classes, docs, width, percent, f"{folder}/neighbours"))
+    named = classes.select("n", "d1", "d2", "id").join(connected_components(links), "id", "left").select(
         "n", "d1", "d2", F.coalesce("component", "id").alias("component"))
     return (sets.select("doc_id", "n", "d1", "d2").join(named, ["n", "d1", "d2"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
