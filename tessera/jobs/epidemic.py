@@ -79,15 +79,15 @@ def percent_vaccinated(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_progress(spark, _deaths(spark, data_dir), _vaccinations(spark, data_dir), folder)
 
 
-def publish_progress(spark: SparkSession, deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+def publish_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registers the inputs as ``epi_deaths`` and ``epi_vaccinations`` and publishes the progress
     rows as view ``v_percent_population_vaccinated`` over them; returns the view."""
-    register_inputs(spark, {"epi_deaths": deaths, "epi_vaccinations": vaccinations})
+    register_inputs(spark, {name: f"{data_dir}/{name}.parquet" for name in ("epi_deaths", "epi_vaccinations")})
     return publish_view(spark, E.PROGRESS_VIEW_NAME, E.progress_view_body())
 
 
 def progress_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_progress(spark, _deaths(spark, data_dir), _vaccinations(spark, data_dir))
+    return publish_progress(spark, data_dir)
 
 
 def panel_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,14 +134,14 @@ REPORT_ORDER = [
 ]
 
 
-def run_reports(spark: SparkSession, deaths: DataFrame, vaccinations: DataFrame,
-                folder: str) -> DataFrame:
+def run_reports(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Runs every report in order.
 
     Every report is stored as a table named after it (readable by name afterwards), the progress
     rows are stored as ``percent_population_vaccinated`` and published as a view. Returns one row
     per report with its position and row count. A rerun replaces the tables and the view.
     """
+    deaths, vaccinations = _deaths(spark, data_dir), _vaccinations(spark, data_dir)
     builders = {
         "epi_death_rate": lambda: E.death_rate(deaths),
         "epi_infection_rate": lambda: E.infection_rate(deaths),
@@ -153,7 +153,7 @@ def run_reports(spark: SparkSession, deaths: DataFrame, vaccinations: DataFrame,
         "epi_vaccinations_running": lambda: E.vaccinations_running(deaths, vaccinations),
         "epi_progress_first_500": lambda: E.progress_first(deaths, vaccinations, 500),
         "epi_percent_vaccinated": lambda: store_progress(spark, deaths, vaccinations, folder),
-        "epi_progress_view": lambda: publish_progress(spark, deaths, vaccinations),
+        "epi_progress_view": lambda: publish_progress(spark, data_dir),
     }
     counts = []
     for seq, name in enumerate(REPORT_ORDER, start=1):
@@ -168,14 +168,14 @@ def run_reports(spark: SparkSession, deaths: DataFrame, vaccinations: DataFrame,
 
 def reporting_run(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "epi-reports")
-    return run_reports(spark, _deaths(spark, data_dir), _vaccinations(spark, data_dir), folder)
+    return run_reports(spark, data_dir, folder)
 
 
 DASHBOARD_SHEETS = ["global_numbers", "deaths_per_continent", "infection_by_country",
                     "infection_over_time"]
 
 
-def dashboard_tables(deaths: DataFrame) -> dict[str, DataFrame]:
+def dashboard_tables(current: DataFrame) -> dict[str, DataFrame]:
     """The four tables behind the epidemic dashboard.
 
     * ``global_numbers``: total cases, deaths and death percentage over country rows.
@@ -183,9 +183,8 @@ def dashboard_tables(deaths: DataFrame) -> dict[str, DataFrame]:
     * ``infection_by_country``: peak infection count and rate per country and population.
     * ``infection_over_time``: the same per country, population and day, for the time chart.
 
-    All four use the current report per location and day, so re-sent and revised rows count once.
+    ``current`` holds one report per location and day, so re-sent and revised rows count once.
     """
-    current = E.current_reports(deaths)
     countries = current.where(is_country_row("location") & F.col("continent").isNotNull())
     latest = E.latest_by_location(countries)
     per_continent = (latest.groupBy("continent")
@@ -211,7 +210,8 @@ def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the dashboard tables as Parquet tables and returns (table_name, n_rows)."""
     folder = fresh_folder(spark, "epi-dashboard")
     rows = []
-    for name, df in dashboard_tables(_deaths(spark, data_dir)).items():
+    E.current_reports(_deaths(spark, data_dir)).write.parquet(f"{folder}/current")
+    for name, df in dashboard_tables(spark.read.parquet(f"{folder}/current")).items():
         stored = save_table(df, f"dashboard_{name}", f"{folder}/{name}")
         rows.append((name, stored.count()))
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")

@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.plans import housing as H
 from tessera.session import fresh_folder
 from tessera.sources.catalog import save_table
-from tessera.sources.tables import HOUSING_SALES_SCHEMA, check_schema, read_table
+from tessera.sources.tables import HOUSING_SALES_SCHEMA, read_checked
 
 CLEAN_TABLE = "housing_clean"
 CLEAN_AS_WRITTEN_TABLE = "housing_clean_as_written"
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_schema(read_table(spark, data_dir, "housing_sales"), HOUSING_SALES_SCHEMA,
-                        "housing_sales")
+    return read_checked(spark, data_dir, "housing_sales", HOUSING_SALES_SCHEMA)
 
 
 def address_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,14 +136,12 @@ class IncrementalCleaner:
                 .select(*self.clean_columns))
 
 
-SALE_YEARS = [2013, 2014, 2015, 2016]
-
-
 def clean_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleans the sales in yearly batches (2013 to 2016, in order) into a stored table and returns
+    """Cleans the sales in yearly batches, oldest first, into a stored table and returns
     the table after the last batch, which equals the whole-table cleaning."""
     cleaner = IncrementalCleaner(spark, fresh_folder(spark, "housing-incremental"))
     sales = _sales(spark, data_dir)
-    for year in SALE_YEARS:
+    years = sales.select(F.year("SaleDate").alias("year")).distinct().orderBy("year").collect()
+    for (year,) in years:
         cleaner.apply(year, sales.where(F.year("SaleDate") == year))
     return cleaner.current()

@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.plans import retail_model as M
+from tessera.plans import retail_star as S
 from tessera.session import fresh_folder
 from tessera.sources.batch_store import BatchStore
-from tessera.sources.tables import RETAIL_STAGE_SCHEMA, check_schema, read_table
+from tessera.sources.tables import RETAIL_STAGE_SCHEMA, read_checked
 
 
 def raw_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_schema(read_table(spark, data_dir, "retail_stage"), RETAIL_STAGE_SCHEMA,
-                        "retail_stage")
+    return read_checked(spark, data_dir, "retail_stage", RETAIL_STAGE_SCHEMA)
 
 
 def stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +70,6 @@ load_base_margin = _loader("base_margin")
 
 # -- whole-model and star loads ------------------------------------------------------------------
 
-from pyspark.sql import types as T  # noqa: E402
-
-from tessera.plans import retail_star as S  # noqa: E402
-
-
 def star_store(spark: SparkSession, root: str) -> BatchStore:
     return BatchStore(spark, root, S.STAR_SCHEMAS)
 
@@ -109,11 +105,21 @@ def norm_load(spark: SparkSession, data_dir: str) -> DataFrame:
         [(t, added.get(t, 0), store.rows_total(t)) for t in M.MODEL_TABLES], _COUNTS)
 
 
+#: The model load that each dimension is copied from; the fact needs them all.
+_DIMENSION_SOURCE = {"dw_segment": "customer_segment", "dw_customer": "customer", "dw_period": "order",
+                     "dw_location": "location", "dw_product": "product"}
+
+
 def single_star_load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Builds the model, then ``table`` (and, for the fact, every dimension) into an empty star;
-    returns the star table."""
+    """Builds the part of the model that ``table`` needs, then ``table`` (and, for the fact, every
+    dimension) into an empty star; returns the star table."""
     model = model_store(spark, fresh_folder(spark, "model"))
-    load_model_batch(model, stage(spark, data_dir), note="full load")
+    if table in _DIMENSION_SOURCE:
+        batch = model.begin(note=f"sources of {table}")
+        M.run_loads(stage(spark, data_dir), batch, M.loads_for(_DIMENSION_SOURCE[table]))
+        batch.commit()
+    else:
+        load_model_batch(model, stage(spark, data_dir), note="full load")
     star = star_store(spark, fresh_folder(spark, "star"))
     tables = S.STAR_TABLES if table == "dw_data" else [table]
     load_star_batch(model, star, note=f"load {table}", tables=tables)

@@ -43,11 +43,6 @@ def split_after(df: DataFrame, source: str, names: list[str], sep: str = ",",
     return insert_after(df, source, exprs)
 
 
-def update_where(df: DataFrame, column: str, value: Column, condition: Column) -> DataFrame:
-    """Assigns ``value`` to ``column`` where ``condition`` is true; other rows keep theirs."""
-    return df.withColumn(column, F.when(condition, value).otherwise(F.col(column)))
-
-
 def fill_from_group(df: DataFrame, column: str, group_by: list[str], order_by: str) -> DataFrame:
     """Fills NULLs in ``column`` with the value of the group's row that has the smallest
     ``order_by`` among rows where ``column`` is present; a group without one stays NULL.

@@ -4,13 +4,9 @@ Spark has no sequences, and ``monotonically_increasing_id`` alone depends on par
 key of a row here is its rank in ascending order of the given columns (NULLs first), which does
 not depend on partitioning or input order, so a rerun or a restarted job gives the same keys.
 
-Two plans give the same numbers:
-
-* up to ``single_task_limit`` rows (counted first, so the bound is checked, not assumed) a
-  ``row_number`` over a global ordering, which Spark runs in one task;
-* above it, a range-partitioned sort that is checkpointed (so both passes below see the same
-  partitions), per-partition row counts (one small row per partition) turned into offsets, and
-  each row's position inside its partition. Nothing moves to one task.
+The rows are sorted by ranges into partitions of about ``rows_per_partition`` rows and checkpointed, so
+that both passes below see the same partitions. Each partition's row count (one small row) gives the offset
+of its keys, and a row's key is the offset plus its position. No task holds more than its partition.
 """
 
 from __future__ import annotations
@@ -20,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.session import checkpoint_root
 
-SINGLE_TASK_LIMIT = 1_000_000
+ROWS_PER_PARTITION = 1_000_000
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in its lower 33 bits
 
 
@@ -30,7 +26,7 @@ def _ordering(cols: list[str]):
 
 def assign_surrogate_keys(df: DataFrame, key: str, order_by: list[str], start: int = 0,
                           count: int | None = None,
-                          single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+                          rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Returns ``df`` with ``key`` (bigint) in front: ``start + rank`` of each row in ascending
     ``order_by`` order, NULLs first. Rows must be distinct in ``order_by``.
 
@@ -38,13 +34,8 @@ def assign_surrogate_keys(df: DataFrame, key: str, order_by: list[str], start: i
     """
     n = df.count() if count is None else count
     cols = df.columns
-    if n <= single_task_limit:
-        w = Window.orderBy(*_ordering(order_by))
-        return df.select((F.row_number().over(w) + F.lit(start)).cast("bigint").alias(key), *cols)
-
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    checkpoint_root(df.sparkSession)
+    parts = max(1, -(-n // rows_per_partition))
     ordered = (df.repartitionByRange(parts, *_ordering(order_by))
                .sortWithinPartitions(*_ordering(order_by))
                .checkpoint(eager=True))

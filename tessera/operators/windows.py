@@ -1,9 +1,7 @@
 """Running and trailing aggregates over ordered groups.
 
-A window partitioned by a key sends all rows of that key to one task. The operators here first
-aggregate to one row per (key, ordering value), run the window over that compact series and
-join the result back, so a key holding a third of the rows costs one short series, not one
-huge sorted partition.
+Both use windows partitioned by a key whose rows form a calendar series, so a partition is bounded by
+the number of reporting days.
 """
 
 from __future__ import annotations
@@ -11,32 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.scalars import null_safe_on
-
 
 def running_sum(df: DataFrame, partition_by: list[str], order_by: str, value: str,
-                output: str, null_keys: bool = True) -> DataFrame:
+                output: str) -> DataFrame:
     """Adds ``output`` = sum of ``value`` over the rows of the same partition whose ``order_by``
     value is at most this row's (a RANGE frame: rows on the same day share one total).
 
-    NULL values are skipped, so the total is NULL until the first non-NULL value. NULL partition
-    keys form their own group, as they would in a window. Callers whose keys cannot be NULL
-    (they come from an equi-join) pass ``null_keys=False``: the join back is then a plain
-    equi-join, which can reuse the partitioning the input already has.
+    NULL values are skipped, so the total is NULL until the first non-NULL value.
     """
-    steps = df.groupBy(*partition_by, order_by).agg(F.sum(value).alias("__step"))
     frame = (Window.partitionBy(*partition_by).orderBy(order_by)
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    totals = steps.select(*[F.col(c).alias(f"__t_{c}") for c in partition_by + [order_by]],
-                          F.sum("__step").over(frame).alias(output))
-    keys = partition_by + [order_by]
-    renamed = totals.select(*[F.col(f"__t_{c}").alias(c) for c in keys], output)
-    if null_keys:
-        cond = null_safe_on("__l", "__r", keys)
-    else:
-        cond = [F.col(f"__l.{c}") == F.col(f"__r.{c}") for c in keys]
-    joined = df.alias("__l").join(renamed.alias("__r"), cond, "left")
-    return joined.select(*[F.col(f"__l.{c}") for c in df.columns], F.col(f"__r.{output}"))
+    return df.withColumn(output, F.sum(value).over(frame))
 
 
 def trailing_mean(df: DataFrame, partition_by: list[str], date_col: str, value: str,

@@ -124,7 +124,7 @@ def vaccinations_running(deaths: DataFrame, vaccinations: DataFrame) -> DataFram
         F.col("new_vaccinations").isNotNull() & ~contains_ignore_case("location", "unknown"))
     rows = pairs.select("continent", "location", "date", "population", "new_vaccinations")
     return (running_sum(rows, ["location"], "date", "new_vaccinations",
-                        "rolling_people_vaccinated", null_keys=False).orderBy("location", "date"))
+                        "rolling_people_vaccinated").orderBy("location", "date"))
 
 
 def progress_rows(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
@@ -134,8 +134,7 @@ def progress_rows(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     pairs = _paired(deaths, vaccinations).where(
         ~contains_ignore_case("location", "unknown") & F.col("continent").isNotNull())
     rows = pairs.select("continent", "location", "date", "population", "new_vaccinations")
-    return running_sum(rows, ["location"], "date", "new_vaccinations", "rolling_people_vaccinated",
-                       null_keys=False)
+    return running_sum(rows, ["location"], "date", "new_vaccinations", "rolling_people_vaccinated")
 
 
 def progress_first(deaths: DataFrame, vaccinations: DataFrame, k: int = 500) -> DataFrame:
@@ -192,11 +191,6 @@ def current_reports(deaths: DataFrame) -> DataFrame:
     return latest_per_key(deaths, ["location", "date"], "reported_at")
 
 
-def current_vaccination_reports(vaccinations: DataFrame) -> DataFrame:
-    """One row per (location, v_date): the latest vaccination report."""
-    return latest_per_key(vaccinations, ["location", "v_date"], "reported_at")
-
-
 def latest_by_location(deaths: DataFrame) -> DataFrame:
     """The latest state of every location: its last day's latest report, with both rates.
 
@@ -418,8 +412,7 @@ FROM ({_CURRENT_SQL}) c
 
 # ---------------------------------------------------------------------------------------------
 # Published view for charts. It is SQL text over named inputs so that every read re-evaluates
-# it against the current inputs. The running total is computed on one row per location and day
-# and joined back, as :func:`tessera.operators.windows.running_sum` does.
+# it against the current inputs.
 
 PROGRESS_VIEW_NAME = "v_percent_population_vaccinated"
 
@@ -428,20 +421,10 @@ def progress_view_body(deaths_name: str = "epi_deaths",
                        vaccinations_name: str = "epi_vaccinations") -> str:
     """Spark SQL text of the progress rows over the named case and vaccination tables."""
     return f"""
-WITH pairs AS (
-  SELECT c.continent, c.location, c.date, c.population, v.new_vaccinations
-  FROM {vaccinations_name} v JOIN {deaths_name} c
-    ON v.location = c.location AND v.v_date = c.date
-  WHERE NOT lower(c.location) LIKE '%unknown%' AND c.continent IS NOT NULL
-), steps AS (
-  SELECT location, date, sum(new_vaccinations) AS step FROM pairs GROUP BY location, date
-), totals AS (
-  SELECT location AS t_location, date AS t_date,
-         sum(step) OVER (PARTITION BY location ORDER BY date
-                         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rolling
-  FROM steps
-)
-SELECT p.continent, p.location, p.date, p.population, p.new_vaccinations,
-       t.rolling AS rolling_people_vaccinated
-FROM pairs p LEFT JOIN totals t ON p.location <=> t.t_location AND p.date <=> t.t_date
+SELECT c.continent, c.location, c.date, c.population, v.new_vaccinations,
+       sum(v.new_vaccinations) OVER (PARTITION BY c.location ORDER BY c.date
+                                     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS rolling_people_vaccinated
+FROM {vaccinations_name} v JOIN {deaths_name} c ON v.location = c.location AND v.v_date = c.date
+WHERE NOT lower(c.location) LIKE '%unknown%' AND c.continent IS NOT NULL
 """

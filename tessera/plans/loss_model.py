@@ -8,6 +8,7 @@ number becomes -1 plus a missing flag, and a NULL category its own level.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -39,14 +40,17 @@ def score_losses(lines: DataFrame, cutoff: str = "2012-01-01", until: str = "201
     ordered from ``cutoff`` up to ``until``."""
     data = _features(lines)
     start, end = F.lit(cutoff).cast("date"), F.lit(until).cast("date")
-    train = data.where(F.col("order_date") < start)
+    train = data.where(F.col("order_date") < start).persist(StorageLevel.MEMORY_AND_DISK)
     test = data.where((F.col("order_date") >= start) & (F.col("order_date") < end))
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                            handleInvalid="keep").fit(train)
+    levels = max(len(labels) for labels in indexer.labelsArray) + 1
     inputs = NUMERIC + [f"{c}_missing" for c in NUMERIC] + [f"{c}_ix" for c in CATEGORICAL]
-    model = Pipeline(stages=indexers + [
+    model = Pipeline(stages=[
+        indexer,
         VectorAssembler(inputCols=inputs, outputCol="features"),
-        GBTClassifier(maxIter=40, maxDepth=5, maxBins=64, seed=seed),
+        GBTClassifier(maxIter=40, maxDepth=5, maxBins=max(64, levels), seed=seed),
     ]).fit(train)
+    train.unpersist()
     scored = model.transform(test)
     return scored.select("row_id", vector_to_array("probability")[1].alias("p_loss"))

@@ -110,7 +110,10 @@ def check_single_margin(model) -> None:
     margins = model("base_margin")
     repeated = (margins.groupBy("product_id", "segment_id").count()
                 .where(F.col("count") > 1).select("product_id", "segment_id"))
+    if repeated.isEmpty():
+        return
     used = (model("order_item").select("order_id", "product_id")
+            .join(repeated.select("product_id").distinct(), "product_id", "left_semi")
             .join(model("order").select("order_id", "segment_id"), "order_id"))
     clash = repeated.join(used, ["product_id", "segment_id"], "left_semi").limit(1).collect()
     if clash:

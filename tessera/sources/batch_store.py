@@ -19,6 +19,7 @@ import threading
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,7 +62,9 @@ class BatchStore:
                 rows = (self.spark.read.schema(_MARKER_SCHEMA)
                         .option("recursiveFileLookup", "true")
                         .json(f"{self.root}/commit_log").collect())
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             seen: dict[int, Commit] = {}
             for r in sorted(rows, key=lambda r: (r.batch_id, r.committed_at)):
@@ -121,17 +124,23 @@ class Batch:
         """Appends ``rows`` to ``table`` within this batch; returns the folder written, if any.
 
         A table may be appended to several times in one batch; each write gets its own folder.
+        Without a known ``count`` the rows are kept while they are counted and written, so their
+        plan runs once.
         """
         schema = self.store.schemas[table]
         aligned = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        if count is None:
-            count = aligned.count()
-        path = None
-        if count:
-            with self._lock:
-                self.writes += 1
-                path = f"{self.store._path(table, self.batch_id, self.attempt)}/w={self.writes}"
-            aligned.write.mode("errorifexists").parquet(path)
+        held = aligned.persist(StorageLevel.MEMORY_AND_DISK) if count is None else None
+        try:
+            count = aligned.count() if count is None else count
+            path = None
+            if count:
+                with self._lock:
+                    self.writes += 1
+                    path = f"{self.store._path(table, self.batch_id, self.attempt)}/w={self.writes}"
+                aligned.write.mode("errorifexists").parquet(path)
+        finally:
+            if held is not None:
+                held.unpersist()
         with self._lock:
             self.rows_added[table] = self.rows_added.get(table, 0) + count
         return path

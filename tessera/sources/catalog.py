@@ -13,6 +13,8 @@ def save_table(df: DataFrame, name: str, location: str) -> DataFrame:
     """Writes ``df`` as Parquet at ``location``, (re)registers it as table ``name`` and returns
     the stored table as read back from the catalog."""
     spark = df.sparkSession
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; replacing it would delete its data")
     df.write.mode("errorifexists").parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=location, source="parquet")
@@ -29,7 +31,10 @@ def publish_view(spark: SparkSession, name: str, sql_text: str) -> DataFrame:
     return spark.table(name)
 
 
-def register_inputs(spark: SparkSession, frames: dict[str, DataFrame]) -> None:
-    """Registers input DataFrames as temporary views under their table names."""
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)
+def register_inputs(spark: SparkSession, paths: dict[str, str]) -> None:
+    """Registers Parquet folders as temporary views under their table names.
+
+    The views name the folder, not its present files, so later reads see files that arrived since.
+    """
+    for name, path in paths.items():
+        publish_view(spark, name, f"SELECT * FROM parquet.`{path}`")

@@ -6,6 +6,8 @@ what a job needs, so Catalyst prunes columns and pushes filters into the Parquet
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,9 +124,17 @@ def check_schema(df: DataFrame, expected: T.StructType, what: str) -> DataFrame:
     return df
 
 
-def read_checked(spark: SparkSession, path: str, expected: T.StructType, what: str) -> DataFrame:
-    """Reads Parquet at ``path`` and verifies the file schema against ``expected``."""
-    return check_schema(spark.read.parquet(path), expected, what)
+def read_checked(spark: SparkSession, data_dir: str, name: str, expected: T.StructType) -> DataFrame:
+    """Reads a table after comparing the schema of every one of its files with ``expected``.
+
+    Spark takes a folder's schema from one file, which would hide a column that another file adds, lacks or
+    stores with another type. Only file footers are read.
+    """
+    table = read_table(spark, data_dir, name)
+    with ThreadPoolExecutor(16) as pool:
+        for _ in pool.map(lambda path: check_schema(spark.read.parquet(path), expected, path), table.inputFiles()):
+            pass
+    return check_schema(table, expected, name)
 
 
 def blanks_to_null(df: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def lowest_id_stream(records: DataFrame) -> DataFrame:
 
 
 def dedupe_sales_stream(spark: SparkSession, source_dir: str, schema: T.StructType, root: str,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int = 1000) -> DataFrame:
     """Consumes sale records landing in ``source_dir`` and returns the published survivors: one
     record per business key, the lowest id. Calling again resumes from the checkpoint."""
     records = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)

@@ -63,7 +63,7 @@ def _updater(key_col: str, day_col: str, stamp_col: str, values: list[str], tota
         new["fresh"] = True
         merged = pd.concat([old, new], ignore_index=True)
         # Latest report per day wins; on a tie (an identical copy) the stored report stays.
-        merged = merged.sort_values(["day", "stamp", "fresh"], kind="stable")
+        merged = merged.sort_values(["day", "stamp", "fresh"], ascending=[True, True, False])
         current = merged.drop_duplicates("day", keep="last").reset_index(drop=True)
         changed = current.loc[current["fresh"], "day"]
         if changed.empty:
@@ -129,7 +129,7 @@ VACCINATIONS_RUNNING_SCHEMA = T.StructType([
 
 
 def deaths_running_totals(spark: SparkSession, source_dir: str, schema: T.StructType,
-                          root: str, max_files_per_trigger: int = 1) -> DataFrame:
+                          root: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Consumes case reports landing in ``source_dir`` (oldest file first) and returns the
     published running totals of new cases and deaths per location and day. State, progress and
     output live under ``root``; calling again resumes where the last run stopped."""
@@ -145,7 +145,7 @@ def deaths_running_totals(spark: SparkSession, source_dir: str, schema: T.Struct
 
 
 def vaccinations_running_totals(spark: SparkSession, source_dir: str, schema: T.StructType,
-                                root: str, max_files_per_trigger: int = 1) -> DataFrame:
+                                root: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Consumes vaccination reports landing in ``source_dir`` and returns the published running
     vaccination totals per location and day (the report timestamp is not part of the result)."""
     reports = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)

@@ -87,11 +87,11 @@ def test_set_minus_is_null_safe_and_distinct(spark):
     assert [tuple(r) for r in set_minus(left, right).collect()] == [(2, "a")]
 
 
-@pytest.mark.parametrize("limit", [0, 10 ** 9])
-def test_surrogate_keys_follow_column_order_in_both_plans(spark, limit):
+@pytest.mark.parametrize("limit", [20, 101, 10 ** 9])
+def test_surrogate_keys_follow_column_order_at_any_partition_count(spark, limit):
     rows = [("z",), ("a",), ("m",), (None,)] + [(f"x{i:04d}",) for i in range(300)]
     df = spark.createDataFrame(rows, "name string").repartition(7)
-    keyed = assign_surrogate_keys(df, "id", ["name"], start=1, single_task_limit=limit)
+    keyed = assign_surrogate_keys(df, "id", ["name"], start=1, rows_per_partition=limit)
     got = [tuple(r) for r in keyed.orderBy("id").collect()]
     expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] or ""))
     assert got == [(i + 2, r[0]) for i, r in enumerate(expected)]
