@@ -98,6 +98,6 @@ def test_incremental_batches_equal_whole_cleaning(spark, sf001, tmp_path):
     assert sorted(map(tuple, cleaner.current().collect())) == sorted(map(tuple, H.clean(so_far).collect()))
     assert not cleaner.apply(2014, sales.where(F.year("SaleDate") == 2014))
     restarted = J.IncrementalCleaner(spark, str(tmp_path / "inc"))
-    for year in J.SALE_YEARS:
+    for year in (2013, 2014, 2015, 2016):
         restarted.apply(year, sales.where(F.year("SaleDate") == year))
     assert_same_rows(restarted.current(), sf001, H.CLEAN_SQL)
