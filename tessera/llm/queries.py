@@ -45,8 +45,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learnt from the labels outside the held-out quarter."""
     docs = _table(spark, data_dir, "documents")
-    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").dropna()
-    model = toxic_segments.fit(docs.where(~_in_fold(4, 2)).select("doc_id", "text").join(labels, "doc_id"))
+    model = toxic_segments.fit(docs, _table(spark, data_dir, "labels").where(~_in_fold(4, 2)))
     return (docs.select("doc_id", _in_fold(4, 2).alias("held_out"), toxic_segments.score(model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
 

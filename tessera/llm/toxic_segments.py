@@ -116,11 +116,16 @@ def _logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, fl
     return float(max(beta[0], 0.0)), float(beta[1])
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = MAX_TRAINING_ROWS,
+def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = MAX_TRAINING_ROWS,
         certainty: float = 2.5) -> SegmentModel:
-    """Learns term scores and the calibration from at most ``max_rows`` labelled rows, chosen by text hash."""
-    rows = (labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-            .where("label is not null").orderBy(F.xxhash64("text"), "label").limit(max_rows))
+    """Learns term scores and the calibration from the texts of at most ``max_rows`` labels.
+
+    The labels are chosen by a hash of ``doc_id``. As their number is bounded they are broadcast, so no
+    text is shuffled.
+    """
+    chosen = (labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
     toxic = F.sum("label").alias("toxic")
     sizes = rows.agg(F.count("*").alias("rows"), toxic).first()
     n_toxic, n_clean = sizes.toxic or 0, sizes.rows - (sizes.toxic or 0)

@@ -124,11 +124,13 @@ def test_toxic_texts_are_found_and_clean_ones_left(spark):
     clean = _sentences(1, plain, 300, 40)
     toxic = [f"{text} Rudeword, badword! {text}" for text in _sentences(2, plain, 60, 20)]
     rows = [(t, 0) for t in clean] + [(t, 1) for t in toxic] + [(None, 0), ("", None)]
-    model = toxic_segments.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, label) for i, (_, label) in enumerate(rows)], "doc_id bigint, toxic int")
+    model = toxic_segments.fit(docs, labels)
     tests = [" ".join(plain * 3), None, "", " ".join(plain[:30] + rude + plain[30:])]
     scores = [r.s for r in _docs(spark, tests).select(toxic_segments.score(model).alias("s")).collect()]
     assert max(scores[:3]) < 0.3 <= scores[3]
-    untaught = toxic_segments.fit(spark.createDataFrame(rows[:5], "text string, toxic int"))
+    untaught = toxic_segments.fit(docs, labels.where("toxic = 0"))
     assert _docs(spark, tests).select(F.max(toxic_segments.score(untaught)).alias("s")).first().s < 0.01
 
 
