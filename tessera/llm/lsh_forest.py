@@ -112,10 +112,11 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def plant(sets: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def plant(sets: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The regions of all trees over sets with the columns id and values.
 
-    Returns the hub pairs (a, b) of the large regions and the members (id, region, part) of the small ones.
+    Returns the hub pairs (a, b) of the large regions, the members (id, region, part) of the small ones
+    and the ids of all sets that share a region.
     """
     trees = sets.select("id", "values", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     leaves = trees.select("id", "tree", _prefix(MIN_DEPTH).alias("region"))
@@ -138,7 +139,7 @@ def plant(sets: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
         F.min(F.struct("level", "region", "n")).alias("at")).select("id", "at.region", "at.n")
     part = F.pmod(F.xxhash64("id", "region"), F.ceil(F.col("n") / REGION))
     small = shared.where(F.col("n") <= REGION).select("id", "region", F.lit(0).cast("bigint").alias("part"))
-    return to_hub, small.union(first.select("id", "region", part.alias("part")))
+    return to_hub, small.union(first.select("id", "region", part.alias("part"))), shared.select("id").distinct()
 
 
 def neighbours(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ def neighbours(members: DataFrame, groups: DataFrame) -> DataFrame:
     return lists.select(F.explode(pairs).alias("pair")).select("pair.*").distinct()
 
 
-def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
+def confirm(pairs: DataFrame, classes: DataFrame, codes: DataFrame, percent: int, folder: str) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     # Similar sets have similar sizes and signatures; six standard deviations below the threshold is unlikely enough.
     agreeing = F.aggregate(F.zip_with("values", "other", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
@@ -162,9 +163,6 @@ def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, p
         .join(classes.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("values").alias("other")), "b")
         .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (agreeing >= HASHES * least))
         .select("a", "b", "n_a", "n_b"), f"{folder}/pairs")
-    wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    codes = _written(docs.join(wanted, "doc_id", "left_semi").select("doc_id", shingle_set("text", width).alias("codes")),
-                     f"{folder}/codes")
     common = F.arrow_udf(_common, "bigint")("codes_a", "codes_b")
     links = (likely.join(codes.select(F.col("doc_id").alias("a"), F.col("codes").alias("codes_a")), "a")
              .join(codes.select(F.col("doc_id").alias("b"), F.col("codes").alias("codes_b")), "b")
@@ -186,10 +184,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("id"), F.first("values").alias("values")), f"{folder}/classes")
 
     # Links to the hubs come first: in crowded regions they settle most groups, which need no further pairs.
-    to_hub, members = plant(classes.select("id", "values"), folder)
-    links = confirm(to_hub, classes, docs, width, percent, f"{folder}/hubs")
+    to_hub, members, sharing = plant(classes.select("id", "values"), folder)
+    codes = _written(docs.join(sharing.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+                     .select("doc_id", shingle_set("text", width).alias("codes")), f"{folder}/codes")
+    links = confirm(to_hub, classes, codes, percent, f"{folder}/hubs")
     near = neighbours(members, connected_components(links))
-    links = links.union(confirm(near, classes, docs, width, percent, f"{folder}/neighbours"))
+    links = links.union(confirm(near, classes, codes, percent, f"{folder}/neighbours"))
     named = classes.select("n", "d1", "d2", "id").join(connected_components(links), "id", "left").select(
         "n", "d1", "d2", F.coalesce("component", "id").alias("component"))
     return (sets.select("doc_id", "n", "d1", "d2").join(named, ["n", "d1", "d2"], "left")
