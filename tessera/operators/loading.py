@@ -68,20 +68,29 @@ def append_carried(candidates: DataFrame, existing: DataFrame, key: str,
     return fresh, n
 
 
-def load_keyed(batch, table: str, candidates: DataFrame, key: str, columns: list[str]) -> int:
+def load_keyed(batch, table: str, candidates: DataFrame, key: str, columns: list[str],
+               compare_by: str | None = None) -> int:
     """Appends to ``table`` of ``batch`` the new distinct rows of ``candidates``, keyed after the
     rows the batch sees. Returns the number of rows appended.
 
     The new rows are persisted (memory, spilling to disk) between counting and writing, so the
     candidate plan runs once; a lost executor's blocks are recomputed from lineage.
+
+    ``compare_by`` names one of ``columns`` in which a batch holds few of the table's values. Only
+    table rows with a value of the candidates are then compared, so the cost of a small batch
+    does not include a shuffle of everything loaded before.
     """
     existing_rows = batch.rows_total(table)
-    if existing_rows == 0:
-        fresh = candidates.select(*columns).distinct()
-    else:
-        fresh = new_rows(candidates, batch.table(table), columns)
-    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+    found = candidates.select(*columns).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = found
     try:
+        if existing_rows:
+            existing = batch.table(table)
+            if compare_by:
+                values = found.select(F.col(compare_by).alias("batch_value")).distinct()
+                existing = existing.join(
+                    values, F.col(compare_by).eqNullSafe(F.col("batch_value")), "left_semi")
+            fresh = new_rows(found, existing, columns).persist(StorageLevel.MEMORY_AND_DISK)
         n = fresh.count()
         if n:
             batch.write(table, assign_surrogate_keys(fresh, key, columns, start=existing_rows,
@@ -89,3 +98,4 @@ def load_keyed(batch, table: str, candidates: DataFrame, key: str, columns: list
         return n
     finally:
         fresh.unpersist()
+        found.unpersist()

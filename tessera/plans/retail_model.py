@@ -21,8 +21,10 @@ adaptive execution, is under the broadcast threshold, and shuffles otherwise.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +42,8 @@ class Target:
     name: str
     key: str
     schema: T.StructType
+    #: For tables that grow with the orders: the column by which a batch finds the rows to compare.
+    compare_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -55,11 +59,11 @@ TARGETS = [
                                               ("postal_code", _S), ("state_id", _L))),
     Target("customer_segment", "segment_id", _schema(("segment_id", _L), ("segment_name", _S))),
     Target("customer", "customer_pk", _schema(("customer_pk", _L), ("customer_name", _S),
-                                              ("customer_id_in", _L))),
+                                              ("customer_id_in", _L)), "customer_id_in"),
     Target("priority", "orderp_id", _schema(("orderp_id", _L), ("priority", _S))),
     Target("order", "order_id", _schema(("order_id", _L), ("order_date", _D), ("orderp_id", _L),
                                         ("customer_pk", _L), ("segment_id", _L),
-                                        ("location_id", _L), ("order_id_in", _L))),
+                                        ("location_id", _L), ("order_id_in", _L)), "order_id_in"),
     Target("ship_mode", "mode_id", _schema(("mode_id", _L), ("mode_name", _S))),
     Target("container", "container_id", _schema(("container_id", _L), ("container_name", _S))),
     Target("category", "category_id", _schema(("category_id", _L), ("category_name", _S),
@@ -70,7 +74,7 @@ TARGETS = [
     Target("order_item", "order_item_id", _schema(
         ("order_item_id", _L), ("quantity", _I), ("discount", T.DecimalType(4, 2)),
         ("profit", T.DecimalType(18, 4)), ("sales", T.DecimalType(12, 2)), ("ship_date", _D),
-        ("order_id", _L), ("product_id", _L), ("mode_id", _L))),
+        ("order_id", _L), ("product_id", _L), ("mode_id", _L)), "order_id"),
     Target("base_margin", "margin_id", _schema(("margin_id", _L), ("base_margin", T.DecimalType(4, 2)),
                                                ("segment_id", _L), ("product_id", _L))),
 ]
@@ -136,6 +140,17 @@ _ORDER_SOURCE = ["order_date", "order_priority", "customer_name", "customer_id",
 _ORDER_KEY = ["order_date", "orderp_id", "customer_pk", "segment_id", "location_id", "order_id_in"]
 
 
+_NULLABLE = {"order_date", "postal_code"}
+
+
+def _all_equal(columns: list[str], left: str, right: str) -> Column:
+    """Equality of all columns under their two names; an order may lack its date or postal code."""
+    def equal(name: str) -> Column:
+        a, b = F.col(left.format(name)), F.col(right.format(name))
+        return a.eqNullSafe(b) if name in _NULLABLE else a == b
+    return reduce(and_, map(equal, columns))
+
+
 def _order_keys(rows: DataFrame, model) -> DataFrame:
     """Resolves the order's parents of each row: priority, customer (name and id), segment and
     delivery location. Adds ``orderp_id``, ``customer_pk``, ``segment_id``, ``location_id`` and
@@ -150,6 +165,23 @@ def _order_keys(rows: DataFrame, model) -> DataFrame:
     return _with_location(keyed, model).withColumn("order_id_in", F.col("order_id"))
 
 
+def _order_headers(stage: DataFrame, model) -> DataFrame:
+    """Each distinct order header of the stage with the ``order_pk`` it was loaded under."""
+    orders = model("order").select(F.col("order_id").alias("order_pk"),
+                                   *[F.col(c).alias(f"o_{c}") for c in _ORDER_KEY])
+    keyed = _order_keys(stage.select(*_ORDER_SOURCE).distinct(), model)
+    return keyed.join(orders, _all_equal(_ORDER_KEY, "{}", "o_{}")).select("order_pk", *_ORDER_SOURCE)
+
+
+def _with_order(lines: DataFrame, stage: DataFrame, model) -> DataFrame:
+    """Replaces the header columns of each line by ``order_pk``. Lines meet only the headers, one
+    order at a time, so a customer with very many lines does not gather them in one task."""
+    headers = _order_headers(stage, model).select(
+        "order_pk", *[F.col(c).alias(f"h_{c}") for c in _ORDER_SOURCE])
+    return lines.join(headers, _all_equal(_ORDER_SOURCE, "{}", "h_{}")).select(
+        "order_pk", *[c for c in lines.columns if c not in _ORDER_SOURCE])
+
+
 _PRODUCT_SOURCE = ["product_name", "unit_price", "shipping_cost", "product_sub_category",
                    "product_category", "product_container"]
 _PRODUCT_KEY = ["product_name", "unit_price", "shipping_cost", "category_id", "container_id"]
@@ -235,18 +267,11 @@ def candidates(load: str, stage: DataFrame, model) -> DataFrame:
     if load == "order_item":
         lines = stage.select(*_ORDER_SOURCE, *_PRODUCT_SOURCE, "ship_mode",
                              "quantity_ordered_new", "discount", "profit", "sales", "ship_date")
-        orders = model("order").select("order_id", *[F.col(c).alias(f"o_{c}") for c in _ORDER_KEY])
-        with_order = _order_keys(lines, model).drop("order_id")
-        cond = None
-        for c in _ORDER_KEY:
-            term = (F.col(c).eqNullSafe(F.col(f"o_{c}")) if c == "order_date"
-                    else F.col(c) == F.col(f"o_{c}"))
-            cond = term if cond is None else cond & term
-        matched = with_order.join(orders, cond)
         modes = model("ship_mode").select("mode_id", F.col("mode_name").alias("ship_mode"))
-        keyed = _product_id(matched, model).join(modes, "ship_mode")
+        keyed = _product_id(_with_order(lines, stage, model), model).join(modes, "ship_mode")
         return keyed.select(F.col("quantity_ordered_new").alias("quantity"), "discount", "profit",
-                            "sales", "ship_date", "order_id", "product_id", "mode_id")
+                            "sales", "ship_date", F.col("order_pk").alias("order_id"), "product_id",
+                            "mode_id")
     if load == "base_margin":
         src = stage.select("product_base_margin", "customer_segment", *_PRODUCT_SOURCE).distinct()
         seg = model("customer_segment").select("segment_id",
@@ -336,7 +361,7 @@ def run_loads(stage: DataFrame, batch, loads: list[str] | None = None,
     def run_one(load: str) -> None:
         target = TARGET_BY_NAME[LOAD_TARGET[load]]
         added[load] = load_keyed(batch, target.name, candidates(load, stage, batch.table),
-                                 target.key, target.columns)
+                                 target.key, target.columns, target.compare_by)
 
     selected = loads or LOADS
     for wave in waves(selected, PARENTS):

@@ -52,7 +52,7 @@ STAR_TARGETS = [
         ("discount_nr", T.DecimalType(4, 2)), ("ship_date_dt", _D),
         ("ship_cost_nr", T.DecimalType(12, 2)), ("ship_mode_tx", _S), ("priority_tx", _S),
         ("period_fk", _L), ("location_fk", _L), ("segment_fk", _L), ("product_fk", _L),
-        ("customer_fk", _L))),
+        ("customer_fk", _L)), "order_id_nr"),
 ]
 STAR_TARGET_BY_NAME = {t.name: t for t in STAR_TARGETS}
 STAR_TABLES = [t.name for t in STAR_TARGETS]
@@ -170,9 +170,13 @@ def _with_calendar(keyed: DataFrame) -> DataFrame:
                         F.year(d).alias("year_nr"))
 
 
-def run_star_loads(model, batch, tables: list[str] | None = None) -> dict[str, int]:
+def run_star_loads(model, batch, tables: list[str] | None = None,
+                   items: DataFrame | None = None) -> dict[str, int]:
     """Runs the star loads (default: the five dimensions concurrently, then the fact) into
-    ``batch``, reading the model through ``model(name)``. Returns rows appended per table."""
+    ``batch``, reading the model through ``model(name)``. Returns rows appended per table.
+
+    ``items`` are the order items to load facts from, by default all of the model. An item's margin
+    and dimensions are loaded from the same extract, so older items gain no facts later."""
     from tessera.plans.retail_model import run_waves
 
     added: dict[str, int] = {}
@@ -181,7 +185,8 @@ def run_star_loads(model, batch, tables: list[str] | None = None) -> dict[str, i
         target = STAR_TARGET_BY_NAME[table]
         if table == "dw_data":
             check_single_margin(model)
-        cands = star_candidates(table, model, batch.table)
+        source = (lambda name: items if name == "order_item" else model(name)) if items is not None else model
+        cands = star_candidates(table, source, batch.table)
         if table in CARRIED_KEYS:
             rows, n = append_carried(cands, batch.table(table), target.key, target.columns)
             batch.write(table, rows, count=n)
@@ -190,7 +195,7 @@ def run_star_loads(model, batch, tables: list[str] | None = None) -> dict[str, i
                                    existing_rows=batch.rows_total(table))
             batch.write(table, _with_calendar(rows), count=n)
         else:
-            n = load_keyed(batch, table, cands, target.key, target.columns)
+            n = load_keyed(batch, table, cands, target.key, target.columns, target.compare_by)
         added[table] = n
 
     selected = tables or STAR_TABLES

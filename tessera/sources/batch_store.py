@@ -98,6 +98,11 @@ class BatchStore:
         parts = [(c.batch_id, c.attempt) for c in self.commits() if c.rows_added.get(name, 0) > 0]
         return self._read(name, parts)
 
+    def appended(self, name: str, batch_id: int) -> DataFrame:
+        """The rows that the published batch ``batch_id`` appended to table ``name``."""
+        return self._read(name, [(c.batch_id, c.attempt) for c in self.commits()
+                                 if c.batch_id == batch_id and c.rows_added.get(name, 0) > 0])
+
     def rows_total(self, name: str) -> int:
         """Rows in the published table, from the commit markers (no scan)."""
         return sum(c.rows_added.get(name, 0) for c in self.commits())

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.jobs import retail as R
 from tessera.operators.hierarchy import walk_to_roots
+from tessera.operators.loading import load_keyed
 from tessera.plans import retail_model as M
 from tessera.plans import retail_star as S
 from tessera.plans import star_reports as SR
+from tessera.sources.batch_store import BatchStore
+from tessera.streaming.warehouse import WarehouseSink
 from tests.oracle import assert_same_rows
 
 _STAR = M.MODEL_CTES + S.STAR_CTES
@@ -148,3 +152,32 @@ def test_restart_matches_uninterrupted_load(spark, sf001, tmp_path):
         a = sorted(tuple(x) for x in restarted.table(t).collect())
         b = sorted(tuple(x) for x in fresh.table(t).collect())
         assert a == b, t
+
+
+def test_facts_of_new_items_equal_a_load_of_the_whole_model(spark, data_root, tmp_path):
+    raw = R.raw_stage(spark, f"{data_root}/sf0.001")
+    sink = WarehouseSink(spark, str(tmp_path / "model"), str(tmp_path / "star"))
+    sink.write_batch(raw.where("order_date < '2012-01-01'"), 0)
+    early = {tuple(r) for r in sink.star.table("dw_data").collect()}
+    sink.write_batch(raw.where("order_date >= '2011-01-01' or order_date is null"), 1)
+    late = {tuple(r) for r in sink.star.table("dw_data").collect()}
+    assert early and early < late
+
+    whole = R.star_store(spark, str(tmp_path / "whole"))
+    R.load_star_batch(sink.model, whole)
+    columns = [c for c in S.FACT_COLUMNS if c not in ("period_fk", "location_fk", "product_fk")]
+    facts = [Counter(tuple(r) for r in star.table("dw_data").select(*columns).collect())
+             for star in (sink.star, whole)]
+    assert facts[0] == facts[1]
+
+
+def test_batch_compares_only_rows_that_share_its_values(spark, tmp_path):
+    schema = "id bigint, owner bigint, item string"
+    store = BatchStore(spark, str(tmp_path), {"t": spark.createDataFrame([], schema).schema})
+    for rows, added in (([(1, "a"), (None, "a"), (2, None)], 3),
+                        ([(1, "a"), (1, "b"), (None, "a"), (None, "b"), (2, None), (2, None)], 2)):
+        batch = store.begin()
+        new = spark.createDataFrame(rows, "owner bigint, item string")
+        assert load_keyed(batch, "t", new, "id", ["owner", "item"], compare_by="owner") == added
+        batch.commit()
+    assert sorted(r.id for r in store.table("t").collect()) == [1, 2, 3, 4, 5]
