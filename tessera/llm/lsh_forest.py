@@ -8,6 +8,10 @@ The documents of a small region are each other's candidates. A document in a lar
 candidate of the region's hub, the document that shares the most prefixes over the whole forest: copies
 that changed in different places resemble their common origin more than one another.
 
+Large regions may still hide links, as between two of many documents that share a template. Their documents
+are therefore joined once more, on their rarest shingles: two sets that are similar enough share one of these, so
+no link is missed however crowded the region is. Only pairs of different groups are still of interest there.
+
 Candidates are confirmed on the full shingle sets, and links join into groups. Documents with equal sets
 are grouped beforehand and take part once, so copies are never paired with each other.
 
@@ -17,6 +21,8 @@ Texts without a word have no shingles and are linked with nothing; so are rows w
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,6 +37,8 @@ MIN_DEPTH = 3
 #: Prefix lengths at which a region may be split.
 DEPTHS = (3, 4, 6, 8, 12)
 REGION = 16
+#: Shingles are ranked by how often their bucket, the top bits of their hash, occurs.
+BUCKET_BITS = 20
 HASHES = TREES * MIN_DEPTH
 _FACTORS = np.random.RandomState(11).randint(1, 2**62, HASHES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -112,11 +120,11 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def plant(sets: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def plant(sets: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """The regions of all trees over sets with the columns id and values.
 
-    Returns the hub pairs (a, b) of the large regions, the members (id, region, part) of the small ones
-    and the ids of all sets that share a region.
+    Returns the hub pairs (a, b) of the large regions, the members (id, region, part) of the small ones,
+    the ids of all sets that share a region and those of the sets in large ones.
     """
     trees = sets.select("id", "values", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     leaves = trees.select("id", "tree", _prefix(MIN_DEPTH).alias("region"))
@@ -139,7 +147,8 @@ def plant(sets: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame
         F.min(F.struct("level", "region", "n")).alias("at")).select("id", "at.region", "at.n")
     part = F.pmod(F.xxhash64("id", "region"), F.ceil(F.col("n") / REGION))
     small = shared.where(F.col("n") <= REGION).select("id", "region", F.lit(0).cast("bigint").alias("part"))
-    return to_hub, small.union(first.select("id", "region", part.alias("part"))), shared.select("id").distinct()
+    members = small.union(first.select("id", "region", part.alias("part")))
+    return to_hub, members, shared.select("id").distinct(), large.select("id").distinct()
 
 
 def neighbours(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -153,6 +162,72 @@ def neighbours(members: DataFrame, groups: DataFrame) -> DataFrame:
     return lists.select(F.explode(pairs).alias("pair")).select("pair.*").distinct()
 
 
+def _bucket(codes: np.ndarray) -> np.ndarray:
+    return (codes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def bucket_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall into each bucket."""
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << BUCKET_BITS, np.int64)
+        for batch in batches:
+            codes = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+            total += np.bincount(_bucket(codes), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
+    rows = (sets.select("codes").mapInArrow(partial, "bucket bigint, n bigint")
+            .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    counts[rows["bucket"].to_numpy(np.int64)] = rows["n"]
+    return counts
+
+
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each set (id, own, codes) of which similar sets share at least one.
+
+    With its shingles in one order for all sets, rarest first, a set of n shingles can only resemble another if the first
+    common one leaves enough behind it. ``behind`` counts the shingles from this one on; ``leads`` marks those that
+    can be the first in common with a set of at least the same size. Shingles that occur once are left out.
+    """
+    counts = bucket_counts(sets)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [[np.zeros(0, np.int64)] for _ in range(6)]
+            for doc, own, packed in zip(*(column.to_pylist() for column in batch.columns)):
+                codes = np.frombuffer(packed, np.uint64)
+                n, held = len(codes), counts[_bucket(codes)]
+                first = np.lexsort((codes, held))[: n - -(-percent * n // 100) + 1]
+                at = np.flatnonzero(held[first] > 1)
+                leads = at <= n + (-2 * percent * n // (100 + percent))
+                for column, values in zip(found, (codes[first[at]].view(np.int64), np.full(len(at), doc), np.full(len(at), own),
+                                                  np.full(len(at), n), n - at, leads)):
+                    column.append(values)
+            columns = [pa.array(np.concatenate(column).astype(np.int64)) for column in found]
+            yield pa.RecordBatch.from_arrays([*columns[:5], columns[5].cast(pa.bool_())],
+                                             names=["code", "id", "own", "n", "behind", "leads"])
+    return sets.select("id", "own", "codes").mapInArrow(
+        chosen, "code bigint, id bigint, own bigint, n bigint, behind bigint, leads boolean")
+
+
+def crossing(sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """All pairs (a, b) of sets (id, own, codes) that may be similar enough and belong to different groups ``own``."""
+    rare = _written(rarest_shingles(sets, percent), f"{folder}/rare")
+    # Most holders of a common shingle are in one group by now; they are compared with the others only.
+    groups = rare.groupBy("code", "own").agg(F.count("*").alias("n"), F.max("leads").alias("leads")).groupBy("code").agg(
+        F.max_by("own", F.struct("n", "own")).alias("main"), F.count("*").alias("groups"), F.max("leads").alias("any"))
+    held = _written(rare.join(groups.where("groups > 1 and any").select("code", "main"), "code")
+                    .withColumn("apart", F.col("own") != F.col("main")).drop("main"), f"{folder}/held")
+
+    def pairs(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        s, g = smaller.where("leads").alias("s"), larger.alias("g")
+        enough = percent * (F.col("s.n") + F.col("g.n")) <= (100 + percent) * F.least("s.behind", "g.behind")
+        return s.join(g, (F.col("s.code") == F.col("g.code")) & (F.col("s.own") != F.col("g.own"))
+                      & (F.col("s.n") <= F.col("g.n")) & enough).select(
+            F.least("s.id", "g.id").alias("a"), F.greatest("s.id", "g.id").alias("b"))
+    return pairs(held.where("apart"), held).union(pairs(held.where("not apart"), held.where("apart"))).distinct()
+
+
 def confirm(pairs: DataFrame, classes: DataFrame, codes: DataFrame, percent: int, folder: str) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     # Similar sets have similar sizes and signatures; six standard deviations below the threshold is unlikely enough.
@@ -184,12 +259,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("id"), F.first("values").alias("values")), f"{folder}/classes")
 
     # Links to the hubs come first: in crowded regions they settle most groups, which need no further pairs.
-    to_hub, members, sharing = plant(classes.select("id", "values"), folder)
+    to_hub, members, sharing, crowded = plant(classes.select("id", "values"), folder)
     codes = _written(docs.join(sharing.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
                      .select("doc_id", shingle_set("text", width).alias("codes")), f"{folder}/codes")
     links = confirm(to_hub, classes, codes, percent, f"{folder}/hubs")
     near = neighbours(members, connected_components(links))
     links = links.union(confirm(near, classes, codes, percent, f"{folder}/neighbours"))
+    rest = (codes.withColumnRenamed("doc_id", "id").join(crowded, "id", "left_semi").join(connected_components(links), "id", "left")
+            .select("id", F.coalesce("component", "id").alias("own"), "codes"))
+    links = links.union(confirm(crossing(rest, percent, folder), classes, codes, percent, f"{folder}/crossing"))
     named = classes.select("n", "d1", "d2", "id").join(connected_components(links), "id", "left").select(
         "n", "d1", "d2", F.coalesce("component", "id").alias("component"))
     return (sets.select("doc_id", "n", "d1", "d2").join(named, ["n", "d1", "d2"], "left")

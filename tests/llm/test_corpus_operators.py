@@ -63,6 +63,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(row.kept == (row.doc_id == row.component_id) for row in rows.values())
 
 
+def test_near_duplicates_among_many_documents_of_one_template(spark):
+    draw = random.Random(8)
+    template = _text(draw, 104)
+    texts = [f"{template} {_text(draw, 21)}" for _ in range(1200)]  # any two resemble each other by 0.7
+    for i in range(0, 40, 2):  # and these pairs by 0.82
+        texts[i + 1] = f"{texts[i].rsplit(' ', 12)[0]} {_text(draw, 12)}"
+    rows = lsh_forest.near_duplicates(_docs(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 if i < 40 else i for i in range(1200)}
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = lsh_forest.near_duplicates(_docs(spark, ["a b c d e f"] * 4, [None, 7, 7, 3])).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in rows) == [(0, 0, True), (3, 3, True), (7, 3, False), (7, 3, False)]
