@@ -41,9 +41,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Writes the token ids and returns the place, number and checksum of each document's ids as read back."""
+    """Writes the token ids and returns the place, number and checksum of each document's ids as read back.
+
+    The documents keep the order in which the files of ``docs`` hold them, which is the training order.
+    """
     folder = fresh_folder(spark, "corpus")
-    huffman_ids.write_ids(docs, folder, tokenizer_file())
+    placed = docs.select("doc_id", "text", "_metadata.file_name", "_metadata.row_index")
+    huffman_ids.write_ids(placed, folder, tokenizer_file(), order=("file_name", "row_index"))
     return huffman_ids.digests(huffman_ids.read_ids(spark, folder))
 
 

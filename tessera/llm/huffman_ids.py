@@ -4,20 +4,23 @@ File format (a Parquet folder):
 
 * ``codes``: one row per used id with the length of its code, at most ``MAX_BITS`` bits. Codes are canonical:
   ascending by length, then id, so the lengths are all a reader needs.
-* ``blocks``: one row per block, in ascending document order over all files. ``doc_ids`` and ``doc_sizes`` list the
+* ``blocks``: one row per block; ``place`` ascends in the order of the documents. ``doc_ids`` and ``doc_sizes`` list the
   block's documents and their numbers of ids, ``bits`` is the bit string of all its ids, and ``checkpoints`` holds the bit
   offset of every ``STRIDE``-th id. A reader decodes any block alone, and can start at any checkpoint.
 
-Every document ends with an end id; NULL and empty texts consist of it alone. Documents with equal ids keep their
-rows, in no particular order among them; those without an id come first.
+Documents stand in ascending order of their id or of other columns, such as their turn in training. Every document ends
+with an end id; NULL and empty texts consist of it alone. Documents that are equal in the order keep their rows, in no
+particular order among them; NULLs come first.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,7 +32,7 @@ MAX_BITS = 16
 STRIDE = 256
 #: Ids after which a block is closed; a longer document makes a block of its own.
 BLOCK_IDS = 1 << 19
-BLOCKS = "doc_ids array<bigint>, doc_sizes array<bigint>, bits binary, checkpoints binary"
+BLOCKS = "place bigint, doc_ids array<bigint>, doc_sizes array<bigint>, bits binary, checkpoints binary"
 
 
 def code_lengths(counts: np.ndarray, most: int = MAX_BITS) -> np.ndarray:
@@ -112,8 +115,11 @@ def id_type(tokenizer_path: str) -> str:
     return "<u2" if len(piece_encoder(tokenizer_path).n_bytes) <= 1 << 16 else "<u4"
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """The ids of every document with the end id, packed as ``id_type`` integers: rows of (doc_id, ids)."""
+def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The ids of every document with the end id, packed as ``id_type`` integers: rows of (doc_id, ids, *keep)."""
+    docs = docs.select("doc_id", "text", *keep)
+    kept = "".join(f", `{field.name}` {field.dataType.simpleString()}" for field in docs.schema.fields[2:])
+
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = piece_encoder(tokenizer_path), np.array([end_id], np.uint32)
         packed = id_type(tokenizer_path)
@@ -122,8 +128,9 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame
                 part = batch.slice(start, 500)
                 ids = encoder.encode([text or "" for text in part.column(1).to_pylist()])
                 rows = [np.concatenate([own, end]).astype(packed).tobytes() for own in ids]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(rows, pa.binary())], names=["doc_id", "ids"])
-    return docs.select("doc_id", "text").mapInArrow(encoded, "doc_id bigint, ids binary")
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(rows, pa.binary()), *part.columns[2:]],
+                                                 names=["doc_id", "ids", *keep])
+    return docs.mapInArrow(encoded, f"doc_id bigint, ids binary{kept}")
 
 
 def count_ids(encoded: DataFrame, packed: str) -> np.ndarray:
@@ -142,11 +149,11 @@ def count_ids(encoded: DataFrame, packed: str) -> np.ndarray:
     return counts
 
 
-def write_ids(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2) -> None:
-    """Encodes all documents and writes the files described above."""
+def write_ids(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2, order: tuple[str, ...] = ("doc_id",)) -> None:
+    """Encodes all documents and writes the files described above, in ascending order of the columns ``order``."""
     spark, packed = docs.sparkSession, id_type(tokenizer_path)
     scratch = fresh_folder(spark, "token-ids")
-    encode_texts(docs, tokenizer_path, end_id).write.option("compression", "zstd").parquet(scratch)
+    encode_texts(docs, tokenizer_path, end_id, tuple(c for c in order if c != "doc_id")).write.option("compression", "zstd").parquet(scratch)
     encoded = spark.read.parquet(scratch)
     lengths = code_lengths(count_ids(encoded, packed))
     codes = canonical_codes(lengths)
@@ -156,12 +163,14 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, parts, size = [], [], 0
+        places = itertools.count(TaskContext.get().partitionId() << 32)  # partitions are ranges in ascending order
 
         def finish() -> pa.RecordBatch:
             bits, checkpoints = pack(np.concatenate(parts), lengths, codes)
-            columns = [pa.array([doc_ids], pa.list_(pa.int64())), pa.array([[len(p) for p in parts]], pa.list_(pa.int64())),
+            columns = [pa.array([next(places)], pa.int64()), pa.array([doc_ids], pa.list_(pa.int64())),
+                       pa.array([[len(p) for p in parts]], pa.list_(pa.int64())),
                        pa.array([bits], pa.binary()), pa.array([checkpoints], pa.binary())]
-            return pa.RecordBatch.from_arrays(columns, names=["doc_ids", "doc_sizes", "bits", "checkpoints"])
+            return pa.RecordBatch.from_arrays(columns, names=["place", "doc_ids", "doc_sizes", "bits", "checkpoints"])
 
         for batch in batches:
             for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -174,7 +183,7 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2
         if parts:
             yield finish()
 
-    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(blocks, BLOCKS)
+    (encoded.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids").mapInArrow(blocks, BLOCKS)
      .write.option("compression", "none").parquet(f"{folder}/blocks"))
 
 
@@ -183,9 +192,7 @@ def read_ids(spark: SparkSession, folder: str) -> DataFrame:
     rows = spark.read.parquet(f"{folder}/codes").toPandas()
     lengths = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 1, np.int64)
     lengths[rows["id"]] = rows["length"]
-    stored = spark.read.parquet(f"{folder}/blocks").withColumn(
-        "place", F.struct(F.get("doc_ids", F.lit(0)).alias("first"), F.get("doc_ids", F.size("doc_ids") - 1).alias("last"),
-                          F.xxhash64("bits", "doc_sizes").alias("tie")))
+    stored = spark.read.parquet(f"{folder}/blocks")
     total = F.aggregate("doc_sizes", F.lit(0).cast("bigint"), lambda a, b: a + b)
     before = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     starts = stored.select("place", total.alias("n")).select(

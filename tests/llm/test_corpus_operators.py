@@ -191,6 +191,16 @@ def test_pieces_encode_like_whole_texts(text):
 _ENCODER: dict[int, PieceEncoder] = {}
 
 
+def test_pipeline_writes_tokens_in_training_order(spark, tmp_path):
+    draw = random.Random(9)
+    docs = _docs(spark, [_text(draw, draw.randrange(1, 60)) for _ in range(200)])
+    corpus_pipeline.mix_sources(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
+    rows = corpus_pipeline.write_token_files(spark, spark.read.parquet(str(tmp_path / "mixed")), "").orderBy("start").collect()
+    positions = {r.doc_id: iter(r.positions) for r in curriculum.mix(docs.withColumn("size", curriculum.n_words())).collect()}
+    order = [next(positions[r.doc_id]) for r in rows]
+    assert order == sorted(order) and len(rows) > len({r.doc_id for r in rows}) > 100
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{data}/documents.parquet").withColumn("bucket", F.lit("kept"))
