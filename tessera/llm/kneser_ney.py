@@ -1,14 +1,15 @@
 """Interpolated modified Kneser-Ney language model over words.
 
-Spark counts the words and word pairs of the training texts; the counts lie as sorted hash arrays in the shared folder
-and workers memory-map them. The probability of a word after another is its discounted pair count plus a
-share of the word's continuation probability, which depends on how many different words it follows. Pairs
-counted once, twice and more often have discounts of their own, estimated from the counts of counts.
+Spark counts the words, word pairs and triples of the training texts; the counts lie as sorted hash arrays in the shared folder
+and workers memory-map them. The probability of a word after two others is its discounted triple count plus a
+share of its probability after the last one, which depends on how many different words precede the pair, and that in turn
+has a share of the word's continuation probability, by how many different words it follows. Counts of one, two
+and more have discounts of their own, estimated from the counts of counts. A model of order 2 starts at the pairs.
 
 A text is its words (A-Z lower-cased) and one end token; NULL and empty texts are just the end. All words never
 seen in training share one unknown type, so the probabilities after any word add up to one. The arrays grow with the
 corpus and are cut into parts, so no task or worker holds them whole. Words are identified by 64-bit hashes, pairs by
-two 32-bit ones.
+two 32-bit ones, triples by 40 bits for two of the words and 24 for the third.
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.sorted_arrays import PARTIALS, SortedTable, partial_counts, save, text_bits, write_table
-from tessera.llm.text_blocks import TextBlock, text_blocks
+from tessera.llm.text_blocks import TextBlock, chain, mix, text_blocks
 from tessera.session import fresh_folder
 
 END = np.uint64(0xE4D0E4D0E4D0E4D1)
 START = np.uint64(0x57A27000)
 _HALF = np.uint64(32)
+_LOW = np.uint64(0xFFFFFFFF)
+_HEAD = ~np.uint64(0xFFFFFF)
 
 
 def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,6 +49,23 @@ def _pairs(tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
     return (before << _HALF) | (tokens >> _HALF)
 
 
+def _earlier(owner: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The 32-bit hash two tokens before each."""
+    out = np.concatenate([[START], before[:-1]])
+    out[1:][owner[1:] != owner[:-1]] = START
+    return out
+
+
+def _triples(tokens: np.ndarray, owner: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Keys that start with the two words before the token."""
+    return (chain(_earlier(owner, before), before) & _HEAD) | (tokens >> np.uint64(40))
+
+
+def _reversed(tokens: np.ndarray, owner: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Keys of the same triples that start with the last two words."""
+    return (chain(before, tokens >> _HALF) & _HEAD) | (mix(_earlier(owner, before)) >> np.uint64(40))
+
+
 def _counts_of_counts(keys: np.ndarray, counts: np.ndarray) -> list[int]:
     """Number of keys, sum of counts, and how many keys count one to four."""
     return [len(keys), counts.sum(), *((counts == n).sum() for n in (1, 2, 3, 4))]
@@ -61,6 +81,26 @@ def _discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
     return np.array([0.0, 1 - 2 * base * twos / ones, np.clip(two, 0.0, 1.9), np.clip(more, 0.0, 2.9)])
 
 
+def _interpolated(keys: np.ndarray, context: np.uint64, table: SortedTable, contexts: SortedTable, discounts: np.ndarray,
+                  lower: np.ndarray) -> np.ndarray:
+    """The probability of each key after its context (the key bits in ``context``), given that of the order below."""
+    order, out = np.argsort(keys), np.empty(len(keys))
+    (count,) = table.lookup(keys[order])
+    total, kept_back = contexts.lookup(keys[order] & context)
+    seen = np.maximum(count - discounts[np.minimum(count, 3).astype(int)], 0)
+    out[order] = np.where(total > 0, seen / np.maximum(total, 1) + kept_back * lower[order], lower[order])
+    return out
+
+
+@dataclass
+class Triples:
+    """The tables of word triples."""
+
+    counts: SortedTable
+    contexts: SortedTable
+    discounts: np.ndarray
+
+
 @dataclass
 class KneserNey:
     """The mapped tables and totals of a trained model."""
@@ -75,6 +115,7 @@ class KneserNey:
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     unseen_share: float
+    triples: Triples | None = None
 
     def _score_block(self, block: TextBlock) -> list[np.ndarray]:
         tokens, owner, before = _tokens(block)
@@ -85,13 +126,11 @@ class KneserNey:
         backoff = (np.maximum(follows - self.word_discounts[np.minimum(follows, 3).astype(int)], 0) / max(self.n_pairs, 1)
                    + self.unseen_share / (self.n_types + 1))
 
-        keys = _pairs(tokens, before)
-        order = np.argsort(keys)
-        (pair_count,) = self.pairs.lookup(keys[order])
-        total, kept_back = self.contexts.lookup(keys[order] & ~np.uint64(0xFFFFFFFF))
-        seen = np.maximum(pair_count - self.pair_discounts[np.minimum(pair_count, 3).astype(int)], 0)
-        chance = np.where(total > 0, seen / np.maximum(total, 1) + kept_back * backoff[which[order]], backoff[which[order]])
-        score = np.bincount(owner[order], np.log10(chance), block.size)
+        chance = _interpolated(_pairs(tokens, before), ~_LOW, self.pairs, self.contexts, self.pair_discounts, backoff[which])
+        if self.triples:
+            chance = _interpolated(_triples(tokens, owner, before), _HEAD, self.triples.counts, self.triples.contexts,
+                                   self.triples.discounts, chance)
+        score = np.bincount(owner, np.log10(chance), block.size)
         per_text = lambda weights: np.bincount(owner, weights, block.size)
         return [np.bincount(owner, minlength=block.size), per_text((count > 0)[which]), per_text(base[which]), score]
 
@@ -107,50 +146,83 @@ def _counted(docs: DataFrame, folder: str, bits: int, keys_of) -> np.ndarray:
     def counted(batches) -> Iterator[pa.RecordBatch]:
         blocks = (block for batch in batches for block in text_blocks(batch.column(0)))
         return partial_counts((keys_of(*_tokens(block)) for block in blocks), bits)
-    return write_table(docs.select("text").mapInArrow(counted, PARTIALS), folder, _counts_of_counts)
+    total = write_table(docs.select("text").mapInArrow(counted, PARTIALS), folder, _counts_of_counts)
+    return np.zeros(6, np.int64) if total is None else total
+
+
+def _held(table: SortedTable, batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Number, keys and counts of the parts that the batches list."""
+    for batch in batches:
+        for part in batch.column(0).to_pylist():
+            if (held := table._part(part)) is not None:
+                yield part, np.asarray(held[0]), np.asarray(held[1]).astype(np.int64)
 
 
-def train(docs: DataFrame, text: str = "text") -> KneserNey:
-    """Counts the texts and derives discounts, context weights and continuation counts."""
+def _save_weights(folder: str, part: int, context: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
+    """Writes the total count of each context and the share that the discounts take off it."""
+    firsts = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
+    total = np.add.reduceat(counts, firsts)
+    save(f"{folder}/{part}.keys.npy", context[firsts])
+    save(f"{folder}/{part}.total.npy", total.astype(np.min_scalar_type(int(total.max()))))
+    save(f"{folder}/{part}.share.npy", (np.add.reduceat(discounts[np.minimum(counts, 3)], firsts) / total).astype(np.float32))
+
+
+def train(docs: DataFrame, text: str = "text", order: int = 3) -> KneserNey:
+    """Counts the texts and derives discounts, context weights and continuation counts; ``order`` is 2 or 3."""
+    if order not in (2, 3):
+        raise ValueError(f"order {order} is neither 2 nor 3")
     docs = docs.select(F.col(text).alias("text"))
     spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "language-model")
     bits = text_bits(docs)
+    parts = spark.range(0, 1 << bits, 1, min(1 << bits, 4096)).select(F.col("id").cast("int"))
     words = _counted(docs, f"{folder}/words", bits, lambda tokens, owner, before: tokens)
     pairs = _counted(docs, f"{folder}/pairs", bits, lambda tokens, owner, before: _pairs(tokens, before))
-    if words is None:
-        words = pairs = np.zeros(6, np.int64)
-    pair_discounts = _discounts(*pairs[2:])
+    pair_discounts, triples = _discounts(*pairs[2:]), None
+    preceding = SortedTable(f"{folder}/preceding", bits)
+    if order == 3:
+        found = _counted(docs, f"{folder}/triples", bits, _triples)
+        triple_discounts = _discounts(*found[2:])
+        _counted(docs, f"{folder}/reversed", bits, _reversed)
+
+        def derive(batches) -> Iterator[pa.RecordBatch]:
+            """Per part: writes the weights of two-word contexts and how many words precede each pair."""
+            batches, totals = list(batches), np.zeros(6, np.int64)
+            for part, keys, counts in _held(SortedTable(f"{folder}/triples", bits), batches):
+                _save_weights(f"{folder}/triple-contexts", part, keys & _HEAD, counts, triple_discounts)
+            for part, keys, _ in _held(SortedTable(f"{folder}/reversed", bits), batches):
+                pair, counts = np.unique(keys & _HEAD, return_counts=True)
+                save(f"{folder}/preceding/{part}.keys.npy", pair)
+                save(f"{folder}/preceding/{part}.counts.npy", counts.astype(np.min_scalar_type(int(counts.max()))))
+                totals += np.array(_counts_of_counts(pair, counts))
+            yield pa.RecordBatch.from_arrays([pa.array(range(6), pa.int32()), pa.array(totals)], names=["at", "n"])
+
+        sums = parts.mapInArrow(derive, "at int, n bigint").groupBy("at").agg(F.sum("n").alias("n")).orderBy("at").collect()
+        pair_discounts = _discounts(*[row.n for row in sums][2:])
+        triples = Triples(SortedTable(f"{folder}/triples", bits),
+                          SortedTable(f"{folder}/triple-contexts", bits, ("total", "share")), triple_discounts)
 
     def weigh(batches) -> Iterator[pa.RecordBatch]:
         """Per part of the pair table: writes its context weights and counts what each word follows."""
-        table = SortedTable(f"{folder}/pairs", bits)
         def followers() -> Iterator[np.ndarray]:
-            for batch in batches:
-                for part in batch.column(0).to_pylist():
-                    held = table._part(part)
-                    if held is None:
-                        continue
-                    keys, counts = np.asarray(held[0]), np.asarray(held[1]).astype(np.int64)
-                    context = keys & ~np.uint64(0xFFFFFFFF)
-                    firsts = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
-                    total = np.add.reduceat(counts, firsts)
-                    taken = np.add.reduceat(pair_discounts[np.minimum(counts, 3)], firsts)
-                    save(f"{folder}/contexts/{part}.keys.npy", context[firsts])
-                    save(f"{folder}/contexts/{part}.total.npy", total.astype(np.min_scalar_type(int(total.max()))))
-                    save(f"{folder}/contexts/{part}.share.npy", (taken / total).astype(np.float32))
-                    yield keys << _HALF
+            for part, keys, counts in _held(SortedTable(f"{folder}/pairs", bits), batches):
+                if order == 3:
+                    codes = chain(keys >> _HALF, keys & _LOW) & _HEAD
+                    ranked = np.argsort(codes)
+                    counts[ranked] = preceding.lookup(codes[ranked])[0].astype(np.int64)
+                save(f"{folder}/pairs/{part}.weight.npy", counts.astype(np.min_scalar_type(int(counts.max()))))
+                _save_weights(f"{folder}/contexts", part, keys & ~_LOW, counts, pair_discounts)
+                yield keys << _HALF
         return partial_counts(followers(), bits)
 
-    parts = spark.range(0, 1 << bits, 1, min(1 << bits, 4096)).select(F.col("id").cast("int"))
     follows = write_table(parts.mapInArrow(weigh, PARTIALS), f"{folder}/continuations", _counts_of_counts)
     follows = np.zeros(6, np.int64) if follows is None else follows
     word_discounts = _discounts(*follows[2:])
     n_pairs, known = int(pairs[0]), int(follows[0])
     held_back = float(word_discounts[1:] @ [follows[2], follows[3], known - follows[2] - follows[3]])
     return KneserNey(
-        SortedTable(f"{folder}/words", bits), SortedTable(f"{folder}/pairs", bits),
+        SortedTable(f"{folder}/words", bits), SortedTable(f"{folder}/pairs", bits, ("weight",)),
         SortedTable(f"{folder}/contexts", bits, ("total", "share")), SortedTable(f"{folder}/continuations", bits),
-        int(words[1]), int(words[0]), n_pairs, pair_discounts, word_discounts, held_back / n_pairs if n_pairs else 1.0)
+        int(words[1]), int(words[0]), n_pairs, pair_discounts, word_discounts, held_back / n_pairs if n_pairs else 1.0, triples)
 
 
 def score(model: KneserNey, text: str = "text") -> Column:

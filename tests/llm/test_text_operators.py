@@ -152,6 +152,18 @@ def test_language_model_beats_word_frequencies(spark):
     assert np.isfinite(_docs(spark, ["x"]).select(kneser_ney.score(nothing).alias("s")).first().s.score)
 
 
+def test_language_model_uses_two_words_of_context(spark):
+    draw = random.Random(4)
+    def text():  # a word depends on the two before it, and on neither alone
+        words = [draw.randrange(8), draw.randrange(8)]
+        while len(words) < 40:
+            words.append((words[-1] + words[-2]) % 8 if draw.random() < 0.9 else draw.randrange(8))
+        return " ".join(f"w{w}" for w in words)
+    train, held_out = _docs(spark, [text() for _ in range(100)]), _docs(spark, [text() for _ in range(20)])
+    total = lambda model: held_out.select(F.sum(kneser_ney.score(model).getField("score")).alias("s")).first().s
+    assert total(kneser_ney.train(train)) > 0.6 * total(kneser_ney.train(train, order=2))
+
+
 @pytest.mark.parametrize("column", [lambda: quality_gam.features("text"), lambda: toxic_segments.score(
     toxic_segments.SegmentModel(np.zeros(0, np.uint64), np.zeros(0)))])
 def test_empty_tables_give_empty_results(spark, column):
