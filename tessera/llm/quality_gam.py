@@ -145,9 +145,9 @@ def fit(rows: np.ndarray, labels: np.ndarray, cycles: int = 150, pair_count: int
 
 
 def fit_from(vectors: DataFrame, label: str, max_rows: int = MAX_TRAINING_ROWS) -> AdditiveModel:
-    """Fits on at most ``max_rows`` rows of (features, label), chosen by a hash of the features."""
-    rows = (vectors.where(F.col(label).isNotNull()).select("features", F.col(label).cast("double").alias("label"))
-            .orderBy(F.xxhash64("features"), "label").limit(max_rows).toPandas())
+    """Fits on at most ``max_rows`` rows of (doc_id, features, label), chosen by a hash of the id, so copies get their share only."""
+    rows = (vectors.where(F.col(label).isNotNull()).select("doc_id", "features", F.col(label).cast("double").alias("label"))
+            .orderBy(F.xxhash64("doc_id"), F.xxhash64("features"), "label").limit(max_rows).select("features", "label").toPandas())
     matrix = np.stack(rows["features"].to_list()) if len(rows) else np.zeros((0, len(FEATURES)))
     return fit(matrix.astype(np.float32), rows["label"].to_numpy(float))
 

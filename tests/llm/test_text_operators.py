@@ -75,6 +75,14 @@ def test_quality_model_separates_held_out_texts():
     assert right.mean() > 0.9
 
 
+def test_quality_sample_is_not_filled_by_copies(spark, monkeypatch):
+    values = [0.1] * 200 + [0.2] * 200 + [1.0 + i for i in range(100)]
+    vectors = spark.createDataFrame([(i, [v], 1) for i, v in enumerate(values)], "doc_id bigint, features array<float>, label int")
+    monkeypatch.setattr(quality_gam, "fit", lambda rows, labels: rows[:, 0])
+    sample = quality_gam.fit_from(vectors, "label", max_rows=200)
+    assert len(sample) == 200 and min((sample == np.float32(v)).sum() for v in (0.1, 0.2)) > 40
+
+
 def test_quality_features_of_odd_texts_and_no_labels(spark):
     vectors = _docs(spark, ODD_TEXTS).select("doc_id", quality_gam.features("text").alias("features"))
     model = quality_gam.fit_from(vectors.withColumn("label", F.lit(None).cast("int")), "label")
