@@ -1,15 +1,19 @@
-"""Interpolated modified Kneser-Ney language model over words.
-
-Spark counts the words, word pairs and triples of the training texts; the counts lie as sorted hash arrays in the shared folder
-and workers memory-map them. The probability of a word after two others is its discounted triple count plus a
-share of its probability after the last one, which depends on how many different words precede the pair, and that in turn
-has a share of the word's continuation probability, by how many different words it follows. Counts of one, two
-and more have discounts of their own, estimated from the counts of counts. A model of order 2 starts at the pairs.
-
-A text is its words (A-Z lower-cased) and one end token; NULL and empty texts are just the end. All words never
-seen in training share one unknown type, so the probabilities after any word add up to one. The arrays grow with the
-corpus and are cut into parts, so no task or worker holds them whole. Words are identified by 64-bit hashes, pairs by
-two 32-bit ones, triples by 40 bits for two of the words and 24 for the third.
+"""Interpolated modified Kneser-Ney language model over words, with two words of context.
+
+The probability of a word after two others is its discounted triple count plus a share of its probability after the last one.
+That depends on how many different words precede the pair, and has in turn a share of the word's continuation
+probability, by how many different words it follows. Counts of one, two and more have discounts of their own, estimated
+from the counts of counts.
+
+Spark counts in two passes over the texts. The first counts words and numbers them. The second deals every word triple, counted within its
+task, to a part by its *middle* word: there both the counts after (first, middle) and the number of words before
+(middle, last) are found from one shuffle of the triples. The triples of a frequent word are spread over parts by their
+first word, its pairs by their last, and the partial numbers add up, so no part grows with the frequency of a word. All counts are whole.
+
+The counts lie as sorted hash arrays in the shared folder and workers memory-map them. The arrays grow with the corpus.
+
+A text is its words (A-Z lower-cased) and one end token; NULL and empty texts are just the end, and repeated texts count
+each time. All words never seen in training share one unknown type, so the probabilities after any words add up to one.
 """
 
 from __future__ import annotations
@@ -19,58 +23,36 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.sorted_arrays import PARTIALS, SortedTable, partial_counts, save, text_bits, write_table
+from tessera.llm import sorted_arrays as arrays
 from tessera.llm.text_blocks import TextBlock, chain, mix, text_blocks
 from tessera.session import fresh_folder
 
 END = np.uint64(0xE4D0E4D0E4D0E4D1)
-START = np.uint64(0x57A27000)
-_HALF = np.uint64(32)
-_LOW = np.uint64(0xFFFFFFFF)
-_HEAD = ~np.uint64(0xFFFFFF)
+#: Numbers of the place before a text and of every word that training never saw; known words have larger ones.
+START, UNKNOWN = np.uint64(0), np.uint64(1)
+#: Tokens that a task counts before it hands its counts on.
+HELD_TOKENS = 1 << 21
+BLOCK_BYTES = 8 << 20
 
 
-def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and text index of every token, the end token included, and the 32-bit hash before each."""
+def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text index of every token, the end tokens included."""
     starts, ends, owner = block.words()
-    counts = np.bincount(owner, minlength=block.size)
     tokens = np.full(len(owner) + block.size, END, np.uint64)
-    owners = np.repeat(np.arange(block.size), counts + 1)
     tokens[np.arange(len(owner)) + owner] = block.hashes(starts, ends, fold_case=True)
-    before = np.concatenate([[START], tokens[:-1] >> _HALF])
-    before[np.concatenate([[0], np.cumsum(counts + 1)[:-1]])] = START
-    return tokens, owners, before
-
-
-def _pairs(tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return (before << _HALF) | (tokens >> _HALF)
+    return tokens, np.repeat(np.arange(block.size), np.bincount(owner, minlength=block.size) + 1)
 
 
-def _earlier(owner: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """The 32-bit hash two tokens before each."""
-    out = np.concatenate([[START], before[:-1]])
-    out[1:][owner[1:] != owner[:-1]] = START
+def _before(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The value one token earlier in the same text; zero at its start."""
+    out = np.zeros_like(values)
+    out[1:] = np.where(owner[1:] == owner[:-1], values[:-1], 0)
     return out
 
 
-def _triples(tokens: np.ndarray, owner: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Keys that start with the two words before the token."""
-    return (chain(_earlier(owner, before), before) & _HEAD) | (tokens >> np.uint64(40))
-
-
-def _reversed(tokens: np.ndarray, owner: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Keys of the same triples that start with the last two words."""
-    return (chain(before, tokens >> _HALF) & _HEAD) | (mix(_earlier(owner, before)) >> np.uint64(40))
-
-
-def _counts_of_counts(keys: np.ndarray, counts: np.ndarray) -> list[int]:
-    """Number of keys, sum of counts, and how many keys count one to four."""
-    return [len(keys), counts.sum(), *((counts == n).sum() for n in (1, 2, 3, 4))]
-
-
 def _discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
     """The amounts taken off counts of 0, 1, 2 and more."""
     if not ones or not twos:
@@ -81,148 +63,254 @@ def _discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
     return np.array([0.0, 1 - 2 * base * twos / ones, np.clip(two, 0.0, 1.9), np.clip(more, 0.0, 2.9)])
 
 
-def _interpolated(keys: np.ndarray, context: np.uint64, table: SortedTable, contexts: SortedTable, discounts: np.ndarray,
-                  lower: np.ndarray) -> np.ndarray:
-    """The probability of each key after its context (the key bits in ``context``), given that of the order below."""
-    order, out = np.argsort(keys), np.empty(len(keys))
-    (count,) = table.lookup(keys[order])
-    total, kept_back = contexts.lookup(keys[order] & context)
-    seen = np.maximum(count - discounts[np.minimum(count, 3).astype(int)], 0)
-    out[order] = np.where(total > 0, seen / np.maximum(total, 1) + kept_back * lower[order], lower[order])
-    return out
+def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
+    """Number of counts, their sum, and how many are one to four."""
+    return np.array([len(counts), counts.sum(), *((counts == n).sum() for n in (1, 2, 3, 4))], np.int64)
 
 
-@dataclass
-class Triples:
-    """The tables of word triples."""
+def _sums_of(counts: np.ndarray) -> list[np.ndarray]:
+    """What the discounts of a context need: sum of its counts, and how many are one, two and more."""
+    return [counts, counts == 1, counts == 2, counts > 2]
 
-    counts: SortedTable
-    contexts: SortedTable
-    discounts: np.ndarray
+
+def _after(count: np.ndarray, context: np.ndarray, discounts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Probability of tokens by their count after a context (its ``_sums_of``), given that of the order below."""
+    total = np.maximum(context[0], 1)
+    seen = np.maximum(count - discounts[np.minimum(count, 3)], 0)
+    return np.where(context[0] > 0, (seen + discounts[1:] @ context[1:] * lower) / total, lower)
 
 
 @dataclass
 class KneserNey:
-    """The mapped tables and totals of a trained model."""
-
-    words: SortedTable
-    pairs: SortedTable
-    contexts: SortedTable
-    continuations: SortedTable
-    n_tokens: int
-    n_types: int
-    n_pairs: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
-    unseen_share: float
-    triples: Triples | None = None
+    """The folder of the mapped tables, the totals and the discounts of a trained model."""
+
+    folder: str
+    bits: int
+    spread_at: int
+    n_tokens: int = 0
+    n_types: int = 0
+    n_pairs: int = 0
+    triple_discounts: np.ndarray | None = None
+    pair_discounts: np.ndarray | None = None
+    word_discounts: np.ndarray | None = None
+    unseen_share: float = 1.0
+
+    def parts(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes & np.uint64((1 << self.bits) - 1)).astype(np.int32)
+
+    def slots(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Part and place of numbered words."""
+        return self.parts(numbers), (numbers >> np.uint64(self.bits)).astype(np.int64)
+
+    def number(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number and the training count of each distinct token."""
+        numbers, counts = np.full(len(tokens), UNKNOWN), np.zeros(len(tokens), np.int64)
+        for part, known, places, held in arrays.find(f"{self.folder}/words", self.parts(tokens), tokens):
+            numbers[known] = (held["rank"][places].astype(np.uint64) << np.uint64(self.bits)) | np.uint64(part)
+            counts[known] = arrays.widen(held, places)
+        return numbers, counts
+
+    def region(self, word: np.ndarray, spread: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """The part for what a word has beside another one; ``spread`` more parts take a frequent word's neighbours."""
+        return self.parts(chain(word, mix(other + np.uint64(1)) % (spread + 1).astype(np.uint64)))
 
     def _score_block(self, block: TextBlock) -> list[np.ndarray]:
-        tokens, owner, before = _tokens(block)
+        tokens, owner = _tokens(block)
         types, which = np.unique(tokens, return_inverse=True)
-        (count,) = self.words.lookup(types)
-        base = np.log10((count + 0.5) / (self.n_tokens + 0.5 * (self.n_types + 1)))
-        (follows,) = self.continuations.lookup(types & ~np.uint64(0xFFFFFFFF))
-        backoff = (np.maximum(follows - self.word_discounts[np.minimum(follows, 3).astype(int)], 0) / max(self.n_pairs, 1)
-                   + self.unseen_share / (self.n_types + 1))
-
-        chance = _interpolated(_pairs(tokens, before), ~_LOW, self.pairs, self.contexts, self.pair_discounts, backoff[which])
-        if self.triples:
-            chance = _interpolated(_triples(tokens, owner, before), _HEAD, self.triples.counts, self.triples.contexts,
-                                   self.triples.discounts, chance)
-        score = np.bincount(owner, np.log10(chance), block.size)
+        numbers, counts = self.number(types)
+        base = np.log10((counts + 0.5) / (self.n_tokens + 0.5 * (self.n_types + 1)))
+        follows, *contexts = self._neighbours(numbers)
+        single = (np.maximum(follows - self.word_discounts[np.minimum(follows, 3)], 0) / max(self.n_pairs, 1)
+                  + self.unseen_share / (self.n_types + 1))
+
+        word = numbers[which]
+        middle, spread = _before(word, owner), _before(counts[which] // self.spread_at, owner)
+        first = _before(middle, owner)
+        leading = _before(np.arange(len(word)), owner)  # the token before, for its context
+        at_start = np.concatenate([[True], owner[1:] != owner[:-1]])
+        starts = np.array([column[0] for column in self._neighbours(np.array([START]))[1:]])
+        after_one = np.where(at_start, starts[:, None], np.stack(contexts)[:, which[leading]])
+        pairs = arrays.lookup(f"{self.folder}/pairs", self.region(middle, spread, word), chain(middle, word))
+        chance = _after(pairs, after_one, self.pair_discounts, single[which])
+
+        region, context = self.region(middle, spread, first), chain(first, middle)
+        triples = arrays.lookup(f"{self.folder}/triples", region, chain(context, word))
+        after_two = np.zeros((4, len(word)), np.int64)
+        for _, known, places, held in arrays.find(f"{self.folder}/contexts", region, context):
+            after_two[:, known] = held["kinds"].reshape(4, -1)[:, arrays.widen(held, places)]
+        chance = _after(triples, after_two, self.triple_discounts, chance)
         per_text = lambda weights: np.bincount(owner, weights, block.size)
-        return [np.bincount(owner, minlength=block.size), per_text((count > 0)[which]), per_text(base[which]), score]
+        return [np.bincount(owner, minlength=block.size), per_text((counts > 0)[which]), per_text(base[which]),
+                per_text(np.log10(chance))]
+
+    def _neighbours(self, numbers: np.ndarray) -> list[np.ndarray]:
+        """How many words each word follows, and what its own followers' discounts need."""
+        out = [np.zeros(len(numbers), np.int64) for _ in range(5)]
+        parts, slots = self.slots(numbers)
+        for part, chosen in arrays.groups(parts):
+            held = arrays.load(f"{self.folder}/neighbours/{part}")
+            if held is not None:
+                chosen = chosen[slots[chosen] < len(held["0"])]
+                for name, column in enumerate(out):
+                    column[chosen] = arrays.widen(held, slots[chosen], str(name))
+        return out
 
     def score(self, texts: pa.Array) -> pa.Array:
-        rows = [self._score_block(block) for block in text_blocks(texts)]
+        rows = [self._score_block(block) for block in text_blocks(texts, BLOCK_BYTES)]
         columns = [np.concatenate(column) for column in zip(*rows)] if rows else [np.zeros(0)] * 4
         types = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
         return pa.StructArray.from_arrays([pa.array(c.astype(t.to_pandas_dtype())) for c, t in zip(columns, types)],
                                           names=["n_tokens", "n_known", "base_score", "score"])
 
 
-def _counted(docs: DataFrame, folder: str, bits: int, keys_of) -> np.ndarray:
-    def counted(batches) -> Iterator[pa.RecordBatch]:
-        blocks = (block for batch in batches for block in text_blocks(batch.column(0)))
-        return partial_counts((keys_of(*_tokens(block)) for block in blocks), bits)
-    total = write_table(docs.select("text").mapInArrow(counted, PARTIALS), folder, _counts_of_counts)
-    return np.zeros(6, np.int64) if total is None else total
-
+def _counted(batches, columns_of, n_keys: int) -> Iterator[pa.RecordBatch]:
+    """Counts the rows that ``columns_of`` makes of each block: keys, columns that follow from them, and the part.
 
-def _held(table: SortedTable, batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Number, keys and counts of the parts that the batches list."""
-    for batch in batches:
-        for part in batch.column(0).to_pylist():
-            if (held := table._part(part)) is not None:
-                yield part, np.asarray(held[0]), np.asarray(held[1]).astype(np.int64)
+    Hands on one record for each part and about ``HELD_TOKENS`` tokens.
+    """
+    held, size = [], 0
 
+    def flush() -> pa.RecordBatch:
+        columns = [np.concatenate(column) for column in zip(*held)]
+        order, firsts = arrays.distinct(columns[:n_keys])
+        *columns, part = (column[order[firsts]] for column in columns)
+        return arrays.pieces(part, [*columns, np.diff(np.append(firsts, len(order)))])
 
-def _save_weights(folder: str, part: int, context: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
-    """Writes the total count of each context and the share that the discounts take off it."""
-    firsts = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
-    total = np.add.reduceat(counts, firsts)
-    save(f"{folder}/{part}.keys.npy", context[firsts])
-    save(f"{folder}/{part}.total.npy", total.astype(np.min_scalar_type(int(total.max()))))
-    save(f"{folder}/{part}.share.npy", (np.add.reduceat(discounts[np.minimum(counts, 3)], firsts) / total).astype(np.float32))
+    for batch in batches:
+        for block in text_blocks(batch.column(0)):
+            held.append(columns_of(block))
+            size += len(held[-1][0])
+            if size >= HELD_TOKENS:
+                yield flush()
+                held, size = [], 0
+    if size:
+        yield flush()
+
+
+def _write_words(model: KneserNey, batches) -> Iterator[pa.RecordBatch]:
+    """Writes each part of the word table; the more frequent a word, the smaller its number."""
+    for part, columns in arrays.together(batches, 2):
+        words, counts = arrays.totals(columns, 1)
+        counts = counts.astype(np.int64)
+        rank = np.empty(len(words), np.uint32)
+        rank[np.argsort(-counts, kind="stable")] = np.arange(1, len(words) + 1)
+        arrays.save(f"{model.folder}/words/{part}", arrays.index(words) | arrays.slim(counts)
+                    | {"rank": rank, "summary": _counts_of_counts(counts)})
+        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32())})
+
+
+def _write_triples(model: KneserNey, batches) -> Iterator[pa.RecordBatch]:
+    """Writes triples and their contexts; hands on how many different words precede each pair."""
+    for part, (middle, first, last, spread, counts) in arrays.together(batches, 5):
+        order, firsts = arrays.distinct([middle, first, last])
+        counts = np.add.reduceat(counts[order], firsts).astype(np.int64)
+        middle, first, last, spread = (column[order[firsts]] for column in (middle, first, last, spread))
+        context = chain(first, middle)
+        hashes = chain(context, last)
+        order = np.argsort(hashes)
+        arrays.save(f"{model.folder}/triples/{part}", arrays.index(hashes[order]) | arrays.slim(counts[order])
+                    | {"summary": _counts_of_counts(counts)})
+
+        firsts = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
+        sums = np.stack([np.add.reduceat(column.astype(np.uint64), firsts) for column in _sums_of(counts)])
+        hashes = context[firsts]
+        order = np.argsort(hashes)
+        code = chain(chain(sums[0], sums[1]), chain(sums[2], sums[3]))
+        _, example, which, often = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
+        common = np.argsort(-often, kind="stable")
+        rank = np.empty(len(common), np.int64)
+        rank[common] = np.arange(len(common))
+        arrays.save(f"{model.folder}/contexts/{part}", arrays.index(hashes[order]) | arrays.slim(rank[which][order])
+                    | {"kinds": sums[:, example[common]].astype(np.int64).ravel()})
+
+        order, firsts = arrays.distinct([middle, last])
+        preceding = np.diff(np.append(firsts, len(order)))
+        middle, last, spread = (column[order[firsts]] for column in (middle, last, spread))
+        yield arrays.pieces(model.region(middle, spread, last), [middle, last, preceding])
+
+
+def _write_pairs(model: KneserNey, batches) -> Iterator[pa.RecordBatch]:
+    """Writes pairs with the number of words before them; hands on what each word follows and is followed by."""
+    for part, columns in arrays.together(batches, 3):
+        first, last, counts = arrays.totals(columns, 2)
+        counts = counts.astype(np.int64)
+        hashes = chain(first, last)
+        order = np.argsort(hashes)
+        arrays.save(f"{model.folder}/pairs/{part}", arrays.index(hashes[order]) | arrays.slim(counts[order])
+                    | {"summary": _counts_of_counts(counts)})
+        none = np.zeros(len(counts), np.int64)
+        words = arrays.totals([np.concatenate([first, last]), np.concatenate([none, none + 1]),
+                               *(np.concatenate([column.astype(np.int64), none]) for column in _sums_of(counts))], 1)
+        yield arrays.pieces(model.parts(words[0]), words)
+
+
+def _write_neighbours(model: KneserNey, batches) -> Iterator[pa.RecordBatch]:
+    """Writes, by the number of a word, how many words it follows and what the discounts after it need."""
+    for part, columns in arrays.together(batches, 6):
+        numbers, *sums = arrays.totals(columns, 1)
+        slots = model.slots(numbers)[1]
+        dense = np.zeros((5, slots.max() + 1), np.int64)
+        dense[:, slots] = np.stack(sums).astype(np.int64)
+        stored = {"summary": _counts_of_counts(dense[0][dense[0] > 0])}
+        for name, column in enumerate(dense):
+            stored |= arrays.slim(column, str(name))
+        arrays.save(f"{model.folder}/neighbours/{part}", stored)
+        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32())})
+
+
+def _summary(spark: SparkSession, model: KneserNey, table: str) -> np.ndarray:
+    """The counts of counts of a table, added up over its parts."""
+    def read(batches) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(6, np.int64)
+        for batch in batches:
+            for part in batch.column(0).to_pylist():
+                held = arrays.load(f"{model.folder}/{table}/{part}")
+                total += 0 if held is None else held["summary"]
+        yield pa.RecordBatch.from_arrays([pa.array(range(6), pa.int32()), pa.array(total)], names=["at", "n"])
+
+    parts = spark.range(0, 1 << model.bits, 1, min(1 << model.bits, 64)).select(F.col("id").cast("int"))
+    rows = parts.mapInArrow(read, "at int, n bigint").groupBy("at").agg(F.sum("n").alias("n")).orderBy("at").collect()
+    return np.array([row.n for row in rows])
+
+
+def train(docs: DataFrame, text: str = "text", spread_at: int = 1 << 19) -> KneserNey:
+    """Counts the texts and derives discounts, context weights and continuation counts.
+
+    The neighbours of a word lie in one part more for every ``spread_at`` times that it occurs.
+    """
+    docs = docs.select(F.col(text).alias("text"))
+    spark = docs.sparkSession
+    model = KneserNey(fresh_folder(spark, "language-model"), arrays.text_bits(docs), spread_at)
 
+    def words(block: TextBlock) -> list[np.ndarray]:
+        tokens, _ = _tokens(block)
+        return [tokens, model.parts(tokens)]
 
-def train(docs: DataFrame, text: str = "text", order: int = 3) -> KneserNey:
-    """Counts the texts and derives discounts, context weights and continuation counts; ``order`` is 2 or 3."""
-    if order not in (2, 3):
-        raise ValueError(f"order {order} is neither 2 nor 3")
-    docs = docs.select(F.col(text).alias("text"))
-    spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "language-model")
-    bits = text_bits(docs)
-    parts = spark.range(0, 1 << bits, 1, min(1 << bits, 4096)).select(F.col("id").cast("int"))
-    words = _counted(docs, f"{folder}/words", bits, lambda tokens, owner, before: tokens)
-    pairs = _counted(docs, f"{folder}/pairs", bits, lambda tokens, owner, before: _pairs(tokens, before))
-    pair_discounts, triples = _discounts(*pairs[2:]), None
-    preceding = SortedTable(f"{folder}/preceding", bits)
-    if order == 3:
-        found = _counted(docs, f"{folder}/triples", bits, _triples)
-        triple_discounts = _discounts(*found[2:])
-        _counted(docs, f"{folder}/reversed", bits, _reversed)
-
-        def derive(batches) -> Iterator[pa.RecordBatch]:
-            """Per part: writes the weights of two-word contexts and how many words precede each pair."""
-            batches, totals = list(batches), np.zeros(6, np.int64)
-            for part, keys, counts in _held(SortedTable(f"{folder}/triples", bits), batches):
-                _save_weights(f"{folder}/triple-contexts", part, keys & _HEAD, counts, triple_discounts)
-            for part, keys, _ in _held(SortedTable(f"{folder}/reversed", bits), batches):
-                pair, counts = np.unique(keys & _HEAD, return_counts=True)
-                save(f"{folder}/preceding/{part}.keys.npy", pair)
-                save(f"{folder}/preceding/{part}.counts.npy", counts.astype(np.min_scalar_type(int(counts.max()))))
-                totals += np.array(_counts_of_counts(pair, counts))
-            yield pa.RecordBatch.from_arrays([pa.array(range(6), pa.int32()), pa.array(totals)], names=["at", "n"])
-
-        sums = parts.mapInArrow(derive, "at int, n bigint").groupBy("at").agg(F.sum("n").alias("n")).orderBy("at").collect()
-        pair_discounts = _discounts(*[row.n for row in sums][2:])
-        triples = Triples(SortedTable(f"{folder}/triples", bits),
-                          SortedTable(f"{folder}/triple-contexts", bits, ("total", "share")), triple_discounts)
-
-    def weigh(batches) -> Iterator[pa.RecordBatch]:
-        """Per part of the pair table: writes its context weights and counts what each word follows."""
-        def followers() -> Iterator[np.ndarray]:
-            for part, keys, counts in _held(SortedTable(f"{folder}/pairs", bits), batches):
-                if order == 3:
-                    codes = chain(keys >> _HALF, keys & _LOW) & _HEAD
-                    ranked = np.argsort(codes)
-                    counts[ranked] = preceding.lookup(codes[ranked])[0].astype(np.int64)
-                save(f"{folder}/pairs/{part}.weight.npy", counts.astype(np.min_scalar_type(int(counts.max()))))
-                _save_weights(f"{folder}/contexts", part, keys & ~_LOW, counts, pair_discounts)
-                yield keys << _HALF
-        return partial_counts(followers(), bits)
-
-    follows = write_table(parts.mapInArrow(weigh, PARTIALS), f"{folder}/continuations", _counts_of_counts)
-    follows = np.zeros(6, np.int64) if follows is None else follows
-    word_discounts = _discounts(*follows[2:])
-    n_pairs, known = int(pairs[0]), int(follows[0])
-    held_back = float(word_discounts[1:] @ [follows[2], follows[3], known - follows[2] - follows[3]])
-    return KneserNey(
-        SortedTable(f"{folder}/words", bits), SortedTable(f"{folder}/pairs", bits, ("weight",)),
-        SortedTable(f"{folder}/contexts", bits, ("total", "share")), SortedTable(f"{folder}/continuations", bits),
-        int(words[1]), int(words[0]), n_pairs, pair_discounts, word_discounts, held_back / n_pairs if n_pairs else 1.0, triples)
+    def triples(block: TextBlock) -> list[np.ndarray]:
+        tokens, owner = _tokens(block)
+        types, which = np.unique(tokens, return_inverse=True)
+        numbers, counts = model.number(types)
+        last = numbers[which]
+        middle = _before(last, owner)
+        first = _before(middle, owner)
+        spread = _before(counts[which] // spread_at, owner)
+        return [middle, first, last, spread, model.region(middle, spread, first)]
+
+    dealt = arrays.by_part(docs.mapInArrow(lambda batches: _counted(batches, words, 1), arrays.PIECES))
+    dealt.mapInArrow(lambda batches: _write_words(model, batches), "part int").agg(F.count("*")).collect()
+    dealt = arrays.by_part(docs.mapInArrow(lambda batches: _counted(batches, triples, 3), arrays.PIECES))
+    dealt = arrays.by_part(dealt.mapInArrow(lambda batches: _write_triples(model, batches), arrays.PIECES))
+    dealt = arrays.by_part(dealt.mapInArrow(lambda batches: _write_pairs(model, batches), arrays.PIECES))
+    dealt.mapInArrow(lambda batches: _write_neighbours(model, batches), "part int").agg(F.count("*")).collect()
+
+    words_seen, pairs, follows = (_summary(spark, model, table) for table in ("words", "pairs", "neighbours"))
+    model.n_types, model.n_tokens, model.n_pairs = int(words_seen[0]), int(words_seen[1]), int(pairs[0])
+    model.triple_discounts = _discounts(*_summary(spark, model, "triples")[2:])
+    model.pair_discounts, model.word_discounts = _discounts(*pairs[2:]), _discounts(*follows[2:])
+    if model.n_pairs:
+        known = [follows[2], follows[3], follows[0] - follows[2] - follows[3]]
+        model.unseen_share = float(model.word_discounts[1:] @ known) / model.n_pairs
+    return model
 
 
 def score(model: KneserNey, text: str = "text") -> Column:

@@ -1,17 +1,20 @@
-"""Counted 64-bit keys kept as sorted arrays in the shared folder and memory-mapped by workers.
+"""Counts by 64-bit hash, kept as sorted arrays in the shared folder and memory-mapped by workers.
 
-A table is split into ``2 ** bits`` parts by the top bits of the key. Each part is one ``.npy`` file of sorted keys
-and further files of values in the same order. Workers map the files they look into, so a table takes page
-cache rather than process memory, and parts are read only where keys fall into them.
+A table has many parts, one file each, so no task or worker needs it whole. A part keeps its hashes in ascending order: the
+leading bits choose a range of about 16 entries, the next 32 bits are stored. The chance that an unknown hash
+passes for a known one is therefore 16 in 2 ** 32, whatever the size of the table.
+
+Workers map the parts that they look into and keep at most ``OPEN_PARTS`` of them open. A part in a remote store is
+copied to an unnamed local file for as long as it is open.
 """
 
 from __future__ import annotations
 
-import io
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,9 @@ from pyspark.sql import functions as F
 
 #: Bytes of text that one part of a table stands for.
 PART_BYTES = 16 << 20
-PARTIALS = "part int, keys binary, counts binary"
+OPEN_PARTS = 512
+PIECES = "part int, n int, body binary"
+_HALF = np.uint64(32)
 
 
 def _opened(path: str) -> tuple[fs.FileSystem, str]:
@@ -30,137 +35,168 @@ def _opened(path: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(), path) if path.startswith("/") else fs.FileSystem.from_uri(path)
 
 
-def save(path: str, values: np.ndarray) -> None:
-    """Writes an array under its final name in one step, so that a repeated task does no harm."""
+def save(path: str, arrays: dict[str, np.ndarray]) -> None:
+    """Writes named arrays as one file that appears under its name in one step, so that a repeated task does no harm."""
+    whole = lambda values: pa.LargeListArray.from_arrays(pa.array([0, len(values)], pa.int64()), pa.array(values))
+    batch = pa.RecordBatch.from_arrays([whole(values) for values in arrays.values()], names=list(arrays))
     system, target = _opened(path)
     system.create_dir(target.rpartition("/")[0])
-    buffer = io.BytesIO()
-    np.save(buffer, values)
     attempt = f"{target}.{uuid.uuid4().hex}"
-    with system.open_output_stream(attempt) as out:
-        out.write(buffer.getbuffer())
+    with system.open_output_stream(attempt) as out, pa.ipc.new_file(out, batch.schema) as writer:
+        writer.write_batch(batch)
     system.move(attempt, target)
 
 
-def load(path: str) -> np.ndarray:
-    """Maps an array; one in a remote store is first copied to an unnamed temporary file."""
+@lru_cache(maxsize=OPEN_PARTS)
+def load(path: str) -> dict[str, np.ndarray] | None:
+    """Maps the arrays of a file; None if there is no such file."""
     system, target = _opened(path)
+    if system.get_file_info(target).type == fs.FileType.NotFound:
+        return None
     if isinstance(system, fs.LocalFileSystem):
-        return np.load(target, mmap_mode="r")
-    handle, local = tempfile.mkstemp(suffix=".npy")
+        return _mapped(target)
+    handle, local = tempfile.mkstemp(suffix=".arrow")
     try:
         with os.fdopen(handle, "wb") as out, system.open_input_stream(target) as source:
             while piece := source.read(1 << 24):
                 out.write(piece)
-        return np.load(local, mmap_mode="r")
+        return _mapped(local)
     finally:
         os.unlink(local)
 
 
+def _mapped(path: str) -> dict[str, np.ndarray]:
+    with pa.memory_map(path) as source:  # the arrays keep the mapping, not the file handle
+        batch = pa.ipc.open_file(source).get_batch(0)
+        return {name: column.values.to_numpy() for name, column in zip(batch.schema.names, batch.columns)}
+
+
 def text_bits(docs: DataFrame, text: str = "text") -> int:
-    """How many key bits to split tables by, so that a part stays small however long the texts are together."""
+    """Over how many parts to deal the texts' n-grams, as a power of two, so that a part stays small."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     return max(size // PART_BYTES, 1).bit_length()
 
 
-def part_of(keys: np.ndarray, bits: int) -> np.ndarray:
-    return (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
-
-
-def summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in ascending order with their total counts."""
-    if counts is None:
-        return np.unique(keys, return_counts=True)
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[firsts], np.add.reduceat(counts, firsts) if len(keys) else counts
-
-
-def partial_counts(chunks: Iterable[np.ndarray], bits: int, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """Counts the keys of a stream in pieces of about ``most`` keys; one row for each piece and part."""
-    held, size = [], 0
-
-    def flush() -> pa.RecordBatch:
-        keys, counts = summed(np.concatenate(held))
-        cuts = np.searchsorted(part_of(keys, bits), np.arange((1 << bits) + 1))
-        parts = np.flatnonzero(np.diff(cuts))
-        pieces = [(keys[cuts[p] : cuts[p + 1]].tobytes(), counts[cuts[p] : cuts[p + 1]].astype("<i8").tobytes()) for p in parts]
-        return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array([k for k, _ in pieces], pa.binary()),
-                                           pa.array([c for _, c in pieces], pa.binary())], names=["part", "keys", "counts"])
-
-    for chunk in chunks:
-        held.append(chunk)
-        size += len(chunk)
-        if size >= most:
-            yield flush()
-            held, size = [], 0
-    if size:
-        yield flush()
-
-
-def write_table(partials: DataFrame, folder: str, summary: Callable[[np.ndarray, np.ndarray], list[int]]) -> np.ndarray:
-    """Merges partial counts into the table's parts; returns the sum of ``summary`` over all parts.
-
-    Every part is merged and written by one task; the number of parts follows the size of the input.
+def slim(values: np.ndarray, name: str = "count") -> dict[str, np.ndarray]:
+    """Stores whole numbers in a byte each; those of 255 and more lie in a list of their own."""
+    large = np.flatnonzero(values >= 255)
+    return {name: np.minimum(values, 255).astype(np.uint8), f"{name}_at": large.astype(np.uint32),
+            f"{name}_large": values[large].astype(np.uint64)}
+
+
+def widen(held: dict[str, np.ndarray], at: np.ndarray, name: str = "count") -> np.ndarray:
+    """The numbers that ``slim`` stored at some places."""
+    values = held[name][at].astype(np.int64)
+    large = np.flatnonzero(values == 255)
+    values[large] = held[f"{name}_large"][np.searchsorted(held[f"{name}_at"], at[large])]
+    return values
+
+
+def index(hashes: np.ndarray) -> dict[str, np.ndarray]:
+    """The arrays that find ascending hashes."""
+    bits = max(len(hashes) // 16, 1).bit_length()
+    ranges = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    return {"ranges": ranges.astype(np.uint32), "hashes": (hashes >> np.uint64(32 - bits)).astype(np.uint32)}
+
+
+def _places(held: dict[str, np.ndarray], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the hashes a part holds, and where."""
+    ranges, stored = held["ranges"], held["hashes"]
+    bits = (len(ranges) - 1).bit_length() - 1
+    group = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    wanted = (hashes >> np.uint64(32 - bits)).astype(np.uint32)
+    low, end = ranges[group].astype(np.int64), ranges[group + 1].astype(np.int64)
+    high = end.copy()
+    while (searching := low < high).any():
+        middle = (low + high) >> 1
+        below = searching & (stored[np.minimum(middle, len(stored) - 1)] < wanted)
+        low = np.where(below, middle + 1, low)
+        high = np.where(searching & ~below, middle, high)
+    found = np.flatnonzero((low < end) & (stored[np.minimum(low, len(stored) - 1)] == wanted))
+    return found, low[found]
+
+
+def groups(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part number with the positions at which it stands, in ascending order."""
+    order = np.argsort(parts, kind="stable")
+    ranked = parts[order]
+    edges = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1], [True]])) if len(parts) else [0]
+    for start, end in zip(edges[:-1], edges[1:]):
+        yield int(ranked[start]), order[start:end]
+
+
+def find(folder: str, parts: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, dict[str, np.ndarray]]]:
+    """Looks hashes up in their parts: part number, positions of the known ones, their places, and the part's arrays."""
+    for part, chosen in groups(parts):
+        held = load(f"{folder}/{part}")
+        if held is not None:
+            known, places = _places(held, hashes[chosen])
+            yield part, chosen[known], places, held
+
+
+def lookup(folder: str, parts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The count of each hash, 0 for an unknown one."""
+    out = np.zeros(len(hashes), np.int64)
+    for _, known, places, held in find(folder, parts, hashes):
+        out[known] = widen(held, places)
+    return out
+
+
+def distinct(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts rows by their columns, and where in it each distinct row starts."""
+    order = np.lexsort(columns[::-1])
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for column in columns:
+        ranked = column[order]
+        new[1:] |= ranked[1:] != ranked[:-1]
+    return order, np.flatnonzero(new)
+
+
+def totals(columns: list[np.ndarray], n_keys: int) -> list[np.ndarray]:
+    """Distinct rows in ascending order of the first ``n_keys`` columns, with the sums of the other columns."""
+    order, firsts = distinct(columns[:n_keys])
+    return ([column[order[firsts]] for column in columns[:n_keys]]
+            + [np.add.reduceat(column[order], firsts) if len(firsts) else column for column in columns[n_keys:]])
+
+
+def pieces(parts: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """Rows dealt to their parts, one compressed record each; rows of a part should ascend in the first column.
+
+    The first column is stored as differences, and each column byte by byte, so that leading zeros cost nothing.
     """
-    def merged(batches):
-        held: dict[int, list[tuple[bytes, bytes]]] = {}
-        current = None
-
-        def finish():
-            rows = held.pop(current)
-            keys, counts = summed(np.concatenate([np.frombuffer(k, np.uint64) for k, _ in rows]),
-                                  np.concatenate([np.frombuffer(c, np.int64) for _, c in rows]))
-            save(f"{folder}/{current}.keys.npy", keys)
-            save(f"{folder}/{current}.counts.npy", counts.astype(np.min_scalar_type(int(counts.max()))))
-            return pa.RecordBatch.from_pydict({"totals": pa.array([[int(v) for v in summary(keys, counts)]], pa.list_(pa.int64()))})
-
-        for batch in batches:
-            for part, keys, counts in zip(*(column.to_pylist() for column in batch.columns)):
-                if current is not None and part != current:
-                    yield finish()
-                current = part
-                held.setdefault(part, []).append((keys, counts))
-        if current is not None:
-            yield finish()
-
-    rows = (partials.repartition("part").sortWithinPartitions("part").mapInArrow(merged, "totals array<bigint>"))
-    total = None
-    for row in rows.toLocalIterator():
-        total = np.array(row.totals) if total is None else total + np.array(row.totals)
-    return total
-
-
-class SortedTable:
-    """Looks keys up in a table written by ``write_table``."""
-
-    def __init__(self, folder: str, bits: int, values: tuple[str, ...] = ("counts",)):
-        self.folder, self.bits, self.values = folder, bits, values
-        self._parts: dict[int, tuple[np.ndarray, ...] | None] = {}
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_parts": {}}
-
-    def _part(self, part: int) -> tuple[np.ndarray, ...] | None:
-        if part not in self._parts:
-            try:
-                self._parts[part] = tuple(load(f"{self.folder}/{part}.{name}.npy") for name in ("keys", *self.values))
-            except FileNotFoundError:  # no key falls into this part
-                self._parts[part] = None
-        return self._parts[part]
-
-    def lookup(self, keys: np.ndarray) -> list[np.ndarray]:
-        """The values of each key as floats, 0 for an unknown key; ``keys`` must be in ascending order."""
-        out = [np.zeros(len(keys)) for _ in self.values]
-        parts = part_of(keys, self.bits)
-        edges = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1], [True]])) if len(keys) else [0]
-        for start, end in zip(edges[:-1], edges[1:]):
-            table = self._part(int(parts[start]))
-            if table is None:
-                continue
-            at = np.minimum(np.searchsorted(table[0], keys[start:end]), len(table[0]) - 1)
-            hit = np.flatnonzero(table[0][at] == keys[start:end])
-            for column, values in zip(out, table[1:]):
-                column[start + hit] = values[at[hit]]
-        return out
+    rows = []
+    for part, chosen in groups(parts):
+        taken = np.stack([column[chosen].astype(np.uint64) for column in columns])
+        taken[0] = np.diff(taken[0], prepend=np.uint64(0))
+        planes = taken.view(np.uint8).reshape(len(columns), len(chosen), 8).transpose(0, 2, 1)
+        rows.append((part, len(chosen), pa.compress(planes.tobytes(), "zstd", asbytes=True)))
+    numbers, sizes, bodies = zip(*rows) if rows else ((), (), ())
+    return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(sizes, pa.int32()), pa.array(bodies, pa.binary())],
+                                      names=["part", "n", "body"])
+
+
+def _unpacked(n: int, body: bytes, n_columns: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(body, n * n_columns * 8, "zstd"), np.uint8).reshape(n_columns, 8, n)
+    columns = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint64).reshape(n_columns, n)
+    columns[0] = np.cumsum(columns[0], dtype=np.uint64)
+    return columns
+
+
+def together(batches: Iterable[pa.RecordBatch], n_columns: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The columns of each part, from pieces that arrive in order of their part."""
+    current, held = None, []
+    for batch in batches:
+        for part, n, body in zip(*(column.to_pylist() for column in batch.columns)):
+            if held and part != current:
+                yield current, list(np.concatenate(held, axis=1))
+                held = []
+            current = part
+            held.append(_unpacked(n, body, n_columns))
+    if held:
+        yield current, list(np.concatenate(held, axis=1))
+
+
+def by_part(dealt: DataFrame) -> DataFrame:
+    """Brings the pieces of each part together in one task."""
+    return dealt.repartition("part").sortWithinPartitions("part")

@@ -1,6 +1,8 @@
 """Operators that judge each text on its own or learn from labelled texts."""
 
 import collections
+import functools
+import os
 import random
 import re
 
@@ -9,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import kneser_ney, language_mix, quality_gam, rule_ledger, toxic_segments
+from tessera.llm import kneser_ney, language_mix, quality_gam, rule_ledger, sorted_arrays, toxic_segments
 from tessera.llm.text_blocks import text_blocks
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, measures int, failed string"
@@ -168,8 +170,63 @@ def test_language_model_uses_two_words_of_context(spark):
             words.append((words[-1] + words[-2]) % 8 if draw.random() < 0.9 else draw.randrange(8))
         return " ".join(f"w{w}" for w in words)
     train, held_out = _docs(spark, [text() for _ in range(100)]), _docs(spark, [text() for _ in range(20)])
-    total = lambda model: held_out.select(F.sum(kneser_ney.score(model).getField("score")).alias("s")).first().s
-    assert total(kneser_ney.train(train)) > 0.6 * total(kneser_ney.train(train, order=2))
+    row = held_out.select(kneser_ney.score(kneser_ney.train(train)).alias("s")).agg(F.avg(F.col("s.score") / F.col("s.n_tokens"))).first()
+    assert row[0] > 0.6 * np.log10(1 / 8)  # what a model of single words or pairs reaches at best
+
+
+def _plain_kneser_ney(train, texts):
+    """Log10 probability of each text, and of its single words, from dictionaries of counts."""
+    tokens = lambda text: (text or "").lower().split() + ["<end>"]
+    windows = lambda text: list(zip(["<start>", "<start>"] + tokens(text), ["<start>"] + tokens(text), tokens(text)))
+    counts = [None, None, collections.Counter(w for text in train for w in windows(text))]
+    counts[1] = collections.Counter(key[1:] for key in counts[2])
+    counts[0] = collections.Counter(key[1:] for key in counts[1])
+    discounts, sums = [], []
+    for table in counts:
+        n = collections.Counter(table.values())
+        y = n[1] / (n[1] + 2 * n[2])
+        two = 2 - 3 * y * n[3] / n[2]
+        more = 3 - 4 * y * n[4] / n[3] if n[3] else two
+        discounts.append([0, 1 - 2 * y * n[2] / n[1], min(max(two, 0), 1.9), min(max(more, 0), 2.9)])
+        total, kept = collections.Counter(), collections.Counter()
+        for key, count in table.items():
+            total[key[:-1]] += count
+            kept[key[:-1]] += discounts[-1][min(count, 3)]
+        sums.append((total, kept))
+    words = collections.Counter(word for text in train for word in tokens(text))
+
+    def chance(key):
+        lower = chance(key[1:]) if len(key) > 1 else 1 / (len(words) + 1)
+        total, kept = (part[key[:-1]] for part in sums[len(key) - 1])
+        count = counts[len(key) - 1][key]
+        return (max(count - discounts[len(key) - 1][min(count, 3)], 0) + kept * lower) / total if total else lower
+
+    base = lambda word: np.log10((words[word] + 0.5) / (sum(words.values()) + 0.5 * (len(words) + 1)))
+    return [(sum(np.log10(chance(w)) for w in windows(text)), sum(map(base, tokens(text)))) for text in texts]
+
+
+def test_language_model_equals_plain_kneser_ney(spark, monkeypatch):
+    monkeypatch.setattr(sorted_arrays, "PART_BYTES", 400)  # many parts
+    draw = random.Random(12)
+    text = lambda: " ".join(f"{'Ww'[draw.randrange(2)]}{int(draw.paretovariate(0.7)) % 90}" for _ in range(draw.randrange(60)))
+    train = [text() for _ in range(150)] + [None, "", "same words again"] + ["same words again"] * 400
+    texts = train[:20] + [text() for _ in range(20)] + [None, "never seen", "same words again"]
+    model = kneser_ney.train(_docs(spark, train), spread_at=30)  # and frequent words lie in several of them
+    assert model.bits > 4
+    rows = [r.s for r in _docs(spark, texts).select(kneser_ney.score(model).alias("s")).collect()]
+    np.testing.assert_allclose([(r.score, r.base_score) for r in rows], _plain_kneser_ney(train, texts), rtol=1e-9)
+
+
+def test_many_parts_keep_few_files_open(tmp_path, monkeypatch):
+    monkeypatch.setattr(sorted_arrays, "load", functools.lru_cache(maxsize=50)(sorted_arrays.load.__wrapped__))
+    hashes = np.sort(np.random.default_rng(1).integers(0, 2**64, 200, np.uint64))
+    for part in range(600):
+        sorted_arrays.save(f"{tmp_path}/{part}", sorted_arrays.index(hashes) | sorted_arrays.slim(np.arange(200) + part + 1))
+    parts = np.repeat(np.arange(700), 2)  # the last hundred don't exist
+    found = sorted_arrays.lookup(str(tmp_path), parts, np.tile(np.array([hashes[7], hashes[7] ^ np.uint64(1 << 40)]), 700))
+    assert found.tolist() == [count for part in range(700) for count in (part + 8 if part < 600 else 0, 0)]
+    assert sum(str(tmp_path) in os.readlink(f"/proc/self/fd/{f}") for f in os.listdir("/proc/self/fd") if os.path.exists(f"/proc/self/fd/{f}")) == 0
+    assert open("/proc/self/maps").read().count(str(tmp_path)) <= 50
 
 
 @pytest.mark.parametrize("column", [lambda: quality_gam.features("text"), lambda: toxic_segments.score(
