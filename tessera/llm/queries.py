@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (curriculum, huffman_ids, kneser_ney, language_mix, line_runs, lsh_forest,
-                         quality_gam, rule_ledger, string_tiling, toxic_segments)
+from tessera.llm import (conversations, curriculum, fill_middle, huffman_ids, importance, kneser_ney, language_mix, line_runs,
+                         lsh_forest, quality_gam, rule_ledger, string_tiling, toxic_segments)
 from tessera.session import fresh_folder
 
 
@@ -103,3 +103,27 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "token-files")
     huffman_ids.write_ids(_table(spark, data_dir, "documents"), folder, tokenizer_file())
     return huffman_ids.digests(huffman_ids.read_ids(spark, folder))
+
+
+def _sha256(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for infilling, as digests of the output and of the text restored from it."""
+    made = _table(spark, data_dir, "documents").select("doc_id", fill_middle.transform().alias("made"))
+    return made.select("doc_id", "made.n", "made.form", "made.prefix_chars", "made.middle_chars", _sha256(F.col("made.output")).alias("output_sha256"),
+                       _sha256(fill_middle.restore("made.output", "made.form")).alias("restored_sha256"))
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of the documents that resembles the benchmark most, drawn by importance, with the scores of all."""
+    return importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Writes conversations as training text, reads the files back and returns a digest per conversation."""
+    spark = turns.sparkSession
+    folder = fresh_folder(spark, "conversations")
+    conversations.formatted(turns).write.parquet(folder)
+    return conversations.digests(spark, folder)
