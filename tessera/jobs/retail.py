@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.dedupe import latest_per_key
+from tessera.operators.hierarchy import walk_to_roots
 from tessera.plans import retail_model as M
 from tessera.plans import retail_star as S
+from tessera.plans import star_reports as SR
+from tessera.plans.loss_model import score_losses
 from tessera.session import fresh_folder
 from tessera.sources.batch_store import BatchStore
+from tessera.sources.catalog import save_table
 from tessera.sources.tables import RETAIL_STAGE_SCHEMA, read_checked
 
 
@@ -71,7 +76,7 @@ load_base_margin = _loader("base_margin")
 # -- whole-model and star loads ------------------------------------------------------------------
 
 def star_store(spark: SparkSession, root: str) -> BatchStore:
-    return BatchStore(spark, root, S.STAR_SCHEMAS)
+    return BatchStore(spark, root, S.STAR_SCHEMAS, hideable={"dw_data": "data_pk"})
 
 
 def load_model_batch(store: BatchStore, stage_rows: DataFrame, note: str | None = None,
@@ -183,12 +188,6 @@ def stage_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- reports over the star, the category walk, stage preparation -----------------------------------
 
-from tessera.operators.dedupe import latest_per_key  # noqa: E402
-from tessera.operators.hierarchy import walk_to_roots  # noqa: E402
-from tessera.plans import star_reports as SR  # noqa: E402
-from tessera.sources.catalog import save_table  # noqa: E402
-
-
 def _built_star(spark: SparkSession, data_dir: str):
     _, star = build_warehouse(spark, stage(spark, data_dir), fresh_folder(spark, "model"),
                               fresh_folder(spark, "star"))
@@ -328,6 +327,4 @@ def norm_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def loss_line_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of loss for every order line of the last year, learned from earlier lines
     of the prepared stage (one current row per line)."""
-    from tessera.plans.loss_model import score_losses
-
     return score_losses(prepare_current_lines(raw_stage(spark, data_dir)))

@@ -205,6 +205,17 @@ def _product_id(rows: DataFrame, model) -> DataFrame:
     return _product_parents(rows, model).join(prod, _PRODUCT_KEY)
 
 
+def order_items(stage: DataFrame, model, carried: tuple[str, ...] = ()) -> DataFrame:
+    """The order item that each stage row loads, with the columns ``carried`` over from the row."""
+    lines = stage.select(*_ORDER_SOURCE, *_PRODUCT_SOURCE, "ship_mode", "quantity_ordered_new",
+                         "discount", "profit", "sales", "ship_date", *carried)
+    modes = model("ship_mode").select("mode_id", F.col("mode_name").alias("ship_mode"))
+    keyed = _product_id(_with_order(lines, stage, model), model).join(modes, "ship_mode")
+    return keyed.select(F.col("quantity_ordered_new").alias("quantity"), "discount", "profit",
+                        "sales", "ship_date", F.col("order_pk").alias("order_id"), "product_id",
+                        "mode_id", *carried)
+
+
 # -- the fifteen candidate derivations ----------------------------------------------------------
 
 def _single(stage: DataFrame, column: str, target_col: str) -> DataFrame:
@@ -265,13 +276,7 @@ def candidates(load: str, stage: DataFrame, model) -> DataFrame:
         src = stage.select(*_PRODUCT_SOURCE).distinct()
         return _product_parents(src, model).select(*_PRODUCT_KEY)
     if load == "order_item":
-        lines = stage.select(*_ORDER_SOURCE, *_PRODUCT_SOURCE, "ship_mode",
-                             "quantity_ordered_new", "discount", "profit", "sales", "ship_date")
-        modes = model("ship_mode").select("mode_id", F.col("mode_name").alias("ship_mode"))
-        keyed = _product_id(_with_order(lines, stage, model), model).join(modes, "ship_mode")
-        return keyed.select(F.col("quantity_ordered_new").alias("quantity"), "discount", "profit",
-                            "sales", "ship_date", F.col("order_pk").alias("order_id"), "product_id",
-                            "mode_id")
+        return order_items(stage, model)
     if load == "base_margin":
         src = stage.select("product_base_margin", "customer_segment", *_PRODUCT_SOURCE).distinct()
         seg = model("customer_segment").select("segment_id",

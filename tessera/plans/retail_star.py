@@ -4,10 +4,10 @@ Like the model loads, each star load appends only rows the table does not hold y
 all its non-key columns, so a rerun adds nothing. Segment and customer keep the model's keys;
 the other dimensions and the fact draw new keys in ascending order of their columns.
 
-The fact joins each order item to its order, product (with container, sub-category and parent
-category), ship mode, priority, the base margin of the product and the order's segment, and the
-five dimensions. Items are the only large input; every other side is a dimension-sized table that
-Spark broadcasts once its measured size allows it.
+The fact joins each order item to its order, which already carries its priority and dimension keys,
+to its product, ship mode and the base margin of the product and the order's segment. Items and orders are
+the only large inputs; every other side is a dimension-sized table that Spark broadcasts once its
+measured size allows it.
 """
 
 from __future__ import annotations
@@ -121,46 +121,51 @@ def check_single_margin(model) -> None:
                          f"{clash[0].segment_id}")
 
 
-def fact_rows(model, star) -> DataFrame:
+def _order_dimensions(model, star) -> DataFrame:
+    """Each order with its priority name and dimension keys; orders without one of them drop out."""
+    prios = model("priority").select("orderp_id", F.col("priority").alias("priority_tx"))
+    period = star("dw_period").select(F.col("period_pk").alias("period_fk"),
+                                      F.col("period_dt").alias("order_date"))
+    location = star("dw_location").select(F.col("location_pk").alias("location_fk"),
+                                          F.col("location_in_id_nr").alias("location_id"))
+    segment = star("dw_segment").select(F.col("segment_pk").alias("segment_id"))
+    return (model("order").join(prios, "orderp_id").join(period, "order_date").join(location, "location_id")
+            .join(segment, "segment_id").join(star("dw_customer").select("customer_pk"), "customer_pk")
+            .select("order_id", "segment_id", "customer_pk", "priority_tx", "period_fk", "location_fk"))
+
+
+def fact_rows(model, star, carried: tuple[str, ...] = ()) -> DataFrame:
     """One fact row per order item whose order, product, mode, priority, margin and dimension
-    rows all exist, with the 16 fact columns."""
+    rows all exist, with the 16 fact columns and those ``carried`` over from the item.
+
+    The dimensions of an order join the orders first. Items then meet their order only, so a customer, place or day with
+    very many lines does not gather them in one task."""
     items = model("order_item").select(
         "order_id", "product_id", "mode_id", F.col("quantity").alias("quantity_nr"),
         F.col("sales").alias("sales_nr"), F.col("profit").alias("profit_nr"),
-        F.col("discount").alias("discount_nr"), F.col("ship_date").alias("ship_date_dt"))
-    orders = model("order").select("order_id", "order_date", "orderp_id", "customer_pk",
-                                   "segment_id", "location_id")
+        F.col("discount").alias("discount_nr"), F.col("ship_date").alias("ship_date_dt"), *carried)
     products = _product_names(model).select(
         "product_id", F.col("unit_price").alias("unit_price_nr"),
         F.col("shipping_cost").alias("ship_cost_nr"), F.col("product_name").alias("p_name"),
         F.col("container_tx").alias("p_container"), F.col("category_tx").alias("p_category"),
         F.col("sub_category_tx").alias("p_sub"))
-    modes = model("ship_mode").select("mode_id", F.col("mode_name").alias("ship_mode_tx"))
-    prios = model("priority").select("orderp_id", F.col("priority").alias("priority_tx"))
-    margins = model("base_margin").select("product_id", "segment_id",
-                                          F.col("base_margin").alias("base_margin_nr"))
-    period = star("dw_period").select(F.col("period_pk").alias("period_fk"),
-                                      F.col("period_dt").alias("order_date"))
-    location = star("dw_location").select(F.col("location_pk").alias("location_fk"),
-                                          F.col("location_in_id_nr").alias("location_id"))
-    segment = star("dw_segment").select(F.col("segment_pk").alias("segment_id"))
-    customer = star("dw_customer").select(F.col("customer_pk"))
     product_dim = star("dw_product").alias("dp")
-
-    rows = (items.join(orders, "order_id").join(products, "product_id").join(modes, "mode_id")
-            .join(prios, "orderp_id").join(margins, ["product_id", "segment_id"])
-            .join(period, "order_date").join(location, "location_id").join(segment, "segment_id")
-            .join(customer, "customer_pk"))
     cond = (F.col("p_name").eqNullSafe(F.col("dp.product_name_tx"))
             & F.col("p_container").eqNullSafe(F.col("dp.container_tx"))
             & F.col("p_category").eqNullSafe(F.col("dp.category_tx"))
             & F.col("p_sub").eqNullSafe(F.col("dp.sub_category_tx")))
-    rows = rows.join(product_dim, cond)
+    products = products.join(product_dim, cond).select(
+        "product_id", "unit_price_nr", "ship_cost_nr", F.col("dp.product_pk").alias("product_fk"))
+    modes = model("ship_mode").select("mode_id", F.col("mode_name").alias("ship_mode_tx"))
+    margins = model("base_margin").select("product_id", "segment_id",
+                                          F.col("base_margin").alias("base_margin_nr"))
+    rows = (items.join(_order_dimensions(model, star), "order_id").join(products, "product_id")
+            .join(modes, "mode_id").join(margins, ["product_id", "segment_id"]))
     return rows.select(
         F.col("order_id").alias("order_id_nr"), "quantity_nr", "unit_price_nr", "base_margin_nr",
         "sales_nr", "profit_nr", "discount_nr", "ship_date_dt", "ship_cost_nr", "ship_mode_tx",
         "priority_tx", "period_fk", "location_fk", F.col("segment_id").alias("segment_fk"),
-        F.col("dp.product_pk").alias("product_fk"), F.col("customer_pk").alias("customer_fk"))
+        "product_fk", F.col("customer_pk").alias("customer_fk"), *carried)
 
 
 def _with_calendar(keyed: DataFrame) -> DataFrame:

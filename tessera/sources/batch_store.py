@@ -10,6 +10,10 @@ commit marker. Readers use the rows of batches that have a marker, so a batch th
 way is never visible. Restarting a batch writes a new attempt; the abandoned attempt's files
 stay where they are and are never read. Nothing is deleted or overwritten, which keeps every
 step safe to repeat after a lost executor or a killed job. One writer per store is assumed.
+
+Rows of a table declared in ``hideable`` can be hidden by key, and shown again. Each change is a row of
+the table ``<table>_hidden``, published with its batch; the latest change of a key holds. Readers don't see
+hidden rows; loads do, so that they don't load them again.
 """
 
 from __future__ import annotations
@@ -48,10 +52,15 @@ class Commit:
 class BatchStore:
     """Tables under ``root`` with batch-level atomic publishing."""
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType]):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType],
+                 hideable: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schemas = schemas
+        self.hideable = hideable or {}
+        self.schemas = schemas | {
+            f"{table}_hidden": T.StructType([T.StructField(key, T.LongType()), T.StructField("hidden", T.BooleanType()),
+                                             T.StructField("batch_id", T.LongType())])
+            for table, key in self.hideable.items()}
         self._commits: list[Commit] | None = None
 
     # -- reading -------------------------------------------------------------------------------
@@ -93,18 +102,29 @@ class BatchStore:
         return (self.spark.read.schema(schema).option("recursiveFileLookup", "true")
                 .parquet(*paths))
 
-    def table(self, name: str) -> DataFrame:
-        """The published rows of table ``name``."""
+    def loaded(self, name: str) -> DataFrame:
+        """The published rows of table ``name``, hidden ones included."""
         parts = [(c.batch_id, c.attempt) for c in self.commits() if c.rows_added.get(name, 0) > 0]
         return self._read(name, parts)
 
+    def table(self, name: str) -> DataFrame:
+        """The published rows of table ``name``."""
+        if not self.rows_total(f"{name}_hidden"):
+            return self.loaded(name)
+        return self.loaded(name).join(self.hidden_keys(name), self.hideable[name], "left_anti")
+
+    def hidden_keys(self, name: str) -> DataFrame:
+        """The keys of the rows of ``name`` that are hidden now."""
+        latest = self.loaded(f"{name}_hidden").groupBy(self.hideable[name]).agg(F.max_by("hidden", "batch_id").alias("hidden"))
+        return latest.where("hidden").select(self.hideable[name])
+
     def appended(self, name: str, batch_id: int) -> DataFrame:
         """The rows that the published batch ``batch_id`` appended to table ``name``."""
         return self._read(name, [(c.batch_id, c.attempt) for c in self.commits()
                                  if c.batch_id == batch_id and c.rows_added.get(name, 0) > 0])
 
     def rows_total(self, name: str) -> int:
-        """Rows in the published table, from the commit markers (no scan)."""
+        """Rows loaded into the published table, from the commit markers (no scan)."""
         return sum(c.rows_added.get(name, 0) for c in self.commits())
 
     def begin(self, batch_id: int | None = None, note: str | None = None) -> "Batch":
@@ -150,12 +170,17 @@ class Batch:
             self.rows_added[table] = self.rows_added.get(table, 0) + count
         return path
 
+    def hide(self, table: str, keys: DataFrame, hidden: bool = True) -> None:
+        """Hides the rows of ``table`` with the given keys, or shows them again."""
+        self.write(f"{table}_hidden", keys.select(self.store.hideable[table], F.lit(hidden).alias("hidden"),
+                                                  F.lit(self.batch_id).alias("batch_id")))
+
     def rows_total(self, name: str) -> int:
-        """Rows of ``name`` visible to this batch: published rows plus this batch's."""
+        """Rows of ``name`` loaded so far: published rows plus this batch's."""
         return self.store.rows_total(name) + self.rows_added.get(name, 0)
 
     def table(self, name: str) -> DataFrame:
-        """Published rows of ``name`` plus this batch's rows."""
+        """Published rows of ``name``, hidden ones included, plus this batch's rows."""
         parts = [(c.batch_id, c.attempt) for c in self.store.commits()
                  if c.rows_added.get(name, 0) > 0]
         if self.rows_added.get(name, 0) > 0:
