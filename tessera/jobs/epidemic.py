@@ -9,12 +9,14 @@ from pyspark.sql import types as T
 
 from tessera.functions.scalars import is_country_row, rounded_percent
 from tessera.plans import epidemic as E
+from tessera.plans import epidemic_panel as P
 from tessera.session import fresh_folder
 from tessera.sources.catalog import publish_view, register_inputs, save_table
 from tessera.sources.tables import read_table
 
 STORED_PROGRESS_TABLE = "percent_population_vaccinated"
 CURRENT_PANEL_TABLE = "epi_current_panel"
+COUNTRY_PANEL_TABLE = "epi_country_panel"
 
 
 def _deaths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,3 +217,13 @@ def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         stored = save_table(df, f"dashboard_{name}", f"{folder}/{name}")
         rows.append((name, stored.count()))
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
+
+
+def country_day_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the gap-free daily panel of all countries as table ``epi_country_panel`` and returns it."""
+    return save_table(P.country_day_panel(_deaths(spark, data_dir), _vaccinations(spark, data_dir)), COUNTRY_PANEL_TABLE,
+                      fresh_folder(spark, "country-panel"))
+
+
+def death_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.death_delay(_deaths(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.plans import housing as H
+from tessera.plans import housing_market as market
 from tessera.session import fresh_folder
 from tessera.sources.batch_store import BatchStore
 from tessera.sources.catalog import save_table
@@ -14,6 +15,7 @@ from tessera.sources.tables import HOUSING_SALES_SCHEMA, read_checked
 
 CLEAN_TABLE = "housing_clean"
 CLEAN_AS_WRITTEN_TABLE = "housing_clean_as_written"
+PARCELS_TABLE = "housing_parcels"
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +82,19 @@ def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.price_quantiles(H.clean(_sales(spark, data_dir)))
 
 
+def parcel_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes one current record per parcel as table ``housing_parcels`` and returns it."""
+    return save_table(market.parcel_master(H.clean(_sales(spark, data_dir))), PARCELS_TABLE, fresh_folder(spark, "parcels"))
+
+
+def assessment_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.assessment_ratios(clean(spark, data_dir))
+
+
+def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.repeat_sales_index(H.clean(_sales(spark, data_dir)))
+
+
 # -- incremental cleaning ----------------------------------------------------------------------
 
 _BATCH = "batch_id"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.plans import retail_model as M
-from tessera.plans.retail_star import FACT_COLUMNS, fact_rows
+from tessera.plans.retail_star import FACT_COLUMNS, STAR_CTES, fact_rows
 
 #: A stage row must hold a value in each of these columns to become a fact row.
 REQUIRED_COLUMNS = ["order_priority", "customer_name", "ship_mode", "customer_segment", "product_category",
@@ -95,10 +95,28 @@ def unbalanced(balance: DataFrame) -> DataFrame:
     return balance.where(reduce(or_, differs))
 
 
-REJECTED_LINES_SQL = """
-WITH s AS (SELECT DISTINCT row_id, extracted_at, order_id, sales, profit,
-                  COLUMNS(c -> c IN (""" + ", ".join(f"'{c}'" for c in REQUIRED_COLUMNS) + """)) FROM retail_stage),
-n AS (SELECT row_id, extracted_at, order_id, sales, profit, concat_ws(',', """ + ", ".join(
-    f"CASE WHEN {c} IS NULL{'' if c == 'order_date' else f' OR {c} = {chr(39) * 2}'} THEN '{c}' END" for c in REQUIRED_COLUMNS) + """) AS missing_columns FROM s)
-SELECT * FROM n WHERE missing_columns <> ''
+_MISSING_SQL = ", ".join(
+    f"CASE WHEN nullif(CAST({c} AS VARCHAR), '') IS NULL THEN '{c}' END" for c in REQUIRED_COLUMNS)
+
+REJECTED_LINES_SQL = f"""
+SELECT DISTINCT row_id, extracted_at, order_id, sales, profit, concat_ws(',', {_MISSING_SQL}) AS missing_columns
+FROM retail_stage WHERE missing_columns <> ''
+"""
+
+RESTATED_FACTS_SQL = M.MODEL_CTES + STAR_CTES + """,
+facts AS (
+  SELECT d.*, o.order_id_in, o.order_date, c.customer_id_nr, c.customer_name_tx, g.customer_segment_tx, l.* EXCLUDE (location_pk), p.*
+  FROM dw_data d JOIN "order" o ON o.order_id = d.order_id_nr JOIN dw_customer c ON c.customer_pk = d.customer_fk
+  JOIN dw_segment g ON g.segment_pk = d.segment_fk JOIN dw_location l ON l.location_pk = d.location_fk
+  JOIN dw_product p ON p.product_pk = d.product_fk),
+marked AS (SELECT *, extracted_at < max(extracted_at) OVER (PARTITION BY row_id) AS superseded FROM s)
+SELECT data_pk, order_id_nr, quantity_nr, sales_nr, profit_nr FROM facts f JOIN marked s
+  ON s.order_id = f.order_id_in AND s.order_date = f.order_date AND s.customer_id = f.customer_id_nr AND s.customer_name = f.customer_name_tx
+ AND s.customer_segment = f.customer_segment_tx AND s.order_priority = f.priority_tx AND s.country = f.country_tx AND s.region = f.region_tx
+ AND s.state_or_province = f.state_tx AND s.city = f.city_tx AND s.postal_code IS NOT DISTINCT FROM f.zip_tx
+ AND s.product_name = f.product_name_tx AND s.product_container = f.container_tx AND s.product_category = f.category_tx
+ AND s.product_sub_category = f.sub_category_tx AND s.unit_price = f.unit_price_nr AND s.shipping_cost = f.ship_cost_nr
+ AND s.ship_mode = f.ship_mode_tx AND s.quantity_ordered_new = f.quantity_nr AND s.sales = f.sales_nr AND s.profit = f.profit_nr
+ AND s.discount IS NOT DISTINCT FROM f.discount_nr AND s.ship_date IS NOT DISTINCT FROM f.ship_date_dt
+GROUP BY ALL HAVING bool_and(s.superseded)
 """
