@@ -60,21 +60,22 @@ def moment(share: Column, drift: Column) -> Column:
 
 
 def mix(docs: DataFrame, doc_id: str = "doc_id", passes: int = 2, **options) -> DataFrame:
-    """Adds size, source_size, target, taken (words, repeats counted) and positions to documents that have a size.
+    """Adds source_size, target, taken (words, repeats counted) and positions to documents that have a size.
 
-    ``docs`` needs the columns ``source`` and ``size``. ``positions`` has an entry for each pass that takes words
-    of the document; the pass on which a source's budget ends takes only part of its last document.
+    ``docs`` needs the columns ``source`` and ``size``; its other columns are kept, but for those named like an added one, which are
+    replaced. ``positions`` has an entry for each pass that takes words of the document; the pass on which a source's budget ends takes
+    only part of its last document.
     """
-    targets = source_targets(docs.select("source", "size"), passes=passes, **options)
-    joined = docs.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))).select(
-        "d.*", "source_size", "source_rows", "drift", "target", F.xxhash64(F.col(f"d.{doc_id}"), F.lit(5)).alias("draw"))
+    targets = source_targets(docs.select("source", "size"), passes=passes, **options).withColumnRenamed("source", "of_source")
+    given = docs.select(F.struct("*").alias("row"), "source", "size", F.col(doc_id).alias("id"), F.xxhash64(F.col(doc_id), F.lit(5)).alias("draw"))
+    joined = given.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
     buckets = F.floor(F.col("source_rows") / BUCKET_ROWS) + 1
     dealt = joined.withColumn("bucket", F.pmod(F.col("draw"), buckets))
     sums = dealt.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(F.col("source").alias("o_source"), F.col("bucket").alias("o_bucket"),
                           F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0)).alias("offset"))
-    within = (Window.partitionBy("source", "bucket").orderBy("draw", doc_id, "size")
+    within = (Window.partitionBy("source", "bucket").orderBy("draw", "id", "size")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = (dealt.withColumn("running", F.sum("size").over(within))
               .join(offsets, F.col("source").eqNullSafe(F.col("o_source")) & (F.col("bucket") == F.col("o_bucket")))
@@ -83,9 +84,9 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", passes: int = 2, **options) ->
     begins = [F.col("start") + turn * F.col("source_size") for turn in range(passes)]
     takes = [F.greatest(F.lit(0), F.least(F.col("size"), demand - begin)) for begin in begins]
     moments = [F.when(take > 0, moment(begin / F.col("target"), F.col("drift"))) for take, begin in zip(takes, begins)]
-    return (placed.withColumn("taken", sum(takes[1:], takes[0]).cast("bigint"))
-            .withColumn("positions", F.array_compact(F.array(*moments)))
-            .drop("source_rows", "drift", "draw", "bucket", "running", "o_source", "o_bucket", "offset", "start"))
+    added = {"source_size": F.col("source_size"), "target": F.col("target"), "taken": sum(takes[1:], takes[0]).cast("bigint"),
+             "positions": F.array_compact(F.array(*moments))}
+    return placed.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added], *[value.alias(name) for name, value in added.items()])
 
 
 def in_training_order(mixed: DataFrame) -> DataFrame:

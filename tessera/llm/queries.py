@@ -68,7 +68,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         .write.parquet(folder)
     mixed = curriculum.mix(spark.read.parquet(folder))
     return (mixed.select("doc_id", "size", "source_size", "target", "taken", "positions")
-            .orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last()))
+            .orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "doc_id"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

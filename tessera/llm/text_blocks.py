@@ -45,6 +45,22 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+def _powers_for(length: int) -> tuple[np.ndarray, np.ndarray]:
+    return _powers(1 << max(16, int(length).bit_length()))
+
+
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """Running sums of the values times powers of the hash base; they give the hash of any span in one step."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers_for(len(values))[0][: len(values)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of spans; equal spans hash alike wherever they stand."""
+    return (sums[ends] - sums[starts]) * _powers_for(len(sums) - 1)[1][starts]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spreads every input bit over all 64 output bits (a bijection)."""
     values = values ^ (values >> np.uint64(32))
@@ -102,15 +118,9 @@ class TextBlock:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray, fold_case: bool) -> np.ndarray:
         """64-bit hashes of byte spans; equal spans hash alike wherever they stand."""
-        room = 1 << max(16, int(len(self.data)).bit_length())
-        power, inverse = _powers(room)
         if fold_case not in self._sums:
-            sums = np.zeros(len(self.data) + 1, np.uint64)
-            values = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[self.data]
-            np.cumsum(values * power[: len(values)], out=sums[1:])
-            self._sums[fold_case] = sums
-        sums = self._sums[fold_case]
-        return mix((sums[ends] - sums[starts]) * inverse[starts])
+            self._sums[fold_case] = prefix_sums((_FOLDED_VALUES if fold_case else _BYTE_VALUES)[self.data])
+        return mix(span_hashes(self._sums[fold_case], starts, ends))
 
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:

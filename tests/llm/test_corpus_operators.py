@@ -121,6 +121,38 @@ def test_mix_meets_targets(spark):
     again = {r.doc_id: r.taken for r in curriculum.mix(sized.repartition(7)).collect()}
     assert again == {r.doc_id: r.taken for r in rows}
     assert curriculum.mix(sized.limit(0)).count() == 0
+    clashing = sized.withColumns({name: F.lit("kept") for name in ("bucket", "start", "offset", "row", "id", "drift", "draw", "running")})
+    row = curriculum.mix(clashing.withColumn("target", F.lit("replaced"))).first()
+    assert {row[name] for name in ("bucket", "start", "offset", "row", "id", "drift", "draw", "running")} == {"kept"} and row.target > 0
+
+
+def _plain_targets(sizes, weights=(5, 2, 1)):
+    """Shares of 150% of all words by weight; what exceeds twice a source's size goes to the others."""
+    names = sorted(sizes, key=lambda s: (s is None, s))
+    weight = {name: weights[i % 3] for i, name in enumerate(names)}
+    targets, left = {}, 1.5 * sum(sizes.values())
+    while True:
+        free = [n for n in names if n not in targets]
+        shares = {n: left * weight[n] / sum(weight[m] for m in free) for n in free}
+        over = [n for n in free if shares[n] > 2 * sizes[n]]
+        if not over:
+            return targets | shares
+        targets |= {n: 2 * sizes[n] for n in over}
+        left = 1.5 * sum(sizes.values()) - sum(targets.values())
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_targets_equal_plain_sharing(spark, seed):
+    draw = random.Random(seed)
+    sizes = {name: draw.choice([1, 40, 300, 5000]) for name in [None, "a", "b", "Z", "é", "c", "d"][: 3 + seed]}
+    rows = spark.createDataFrame(list(sizes.items()), "source string, size bigint")
+    assert {r.source: r.target for r in curriculum.source_targets(rows).collect()} == pytest.approx(_plain_targets(sizes))
+
+
+def test_files_are_ordered_by_number(spark):
+    names = [f"part-{n}-0b2c-c{part}.snappy.parquet" for n, part in [("00007", "000"), ("99999", "000"), ("99999", "1000"), ("100000", "001")]]
+    rows = spark.createDataFrame([(name,) for name in names], "name string")
+    assert [r.name for r in rows.repartition(3).orderBy(*corpus_pipeline.file_place("name")).collect()] == names
 
 
 def test_reordered_benchmark_passages_are_caught(spark):
@@ -132,8 +164,38 @@ def test_reordered_benchmark_passages_are_caught(spark):
     texts = [filler, f"{filler} {parts[2].upper()}! {filler} {parts[0]}, {parts[3]} {parts[1]}", f"{filler} {parts[0]}", None, "",
              "a Three word, item b"]
     found = [(r.doc_id, r.item_id, r.coverage) for r in string_tiling.contaminated(_docs(spark, texts), items).collect()]
-    assert found == [(1, 7, 1.0), (5, 10, 1.0)]
+    assert sorted(found) == [(1, 7, 1.0), (5, 10, 1.0)]
     assert string_tiling.contaminated(_docs(spark, texts), items.limit(0)).count() == 0
+    assert string_tiling.contaminated(_docs(spark, []), items).count() == 0
+    docs = _docs(spark, [*texts, texts[1]], [None, 1, 2, 3, 4, 5, 1])
+    kept = string_tiling.without_leaks(docs, items)
+    assert kept.columns == docs.columns
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["2", "3", "4", "None"]
+    assert sorted(r.doc_id for r in string_tiling.contaminated(docs, items.unionAll(items)).collect()) == [1] * 4 + [5] * 2
+
+
+def test_leaks_equal_tiling_of_every_pair(spark):
+    draw = random.Random(9)
+    word = lambda: f"w{draw.randrange(12)}" if draw.random() < 0.3 else f"w{draw.randrange(400)}"
+    items = [[word() for _ in range(draw.randrange(1, 40))] for _ in range(25)]
+    docs = []
+    for _ in range(60):
+        text = [word() for _ in range(draw.randrange(80))]
+        for item in draw.sample(items, 2):
+            cut, end = sorted((draw.randrange(len(item) + 1), draw.randrange(len(item) + 1)))
+            at = draw.randrange(len(text) + 1)
+            text[at:at] = item[cut:end]
+        docs.append(text)
+    code = {f"w{i}": i for i in range(400)}
+    expected = {}
+    for d, doc in enumerate(docs):
+        for i, item in enumerate(items):
+            found = string_tiling.tiles(*(np.array([code[w] for w in side], np.uint64) for side in (item, doc)), min(5, len(item)))
+            if 2 * sum(t[2] for t in found) >= len(item):
+                expected[d, i] = len(found)
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    rows = string_tiling.contaminated(_docs(spark, [" ".join(doc) for doc in docs]), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.n_tiles for r in rows} == expected and len(expected) > 10
 
 
 @given(st.lists(st.integers(0, 5), max_size=25), st.lists(st.integers(0, 5), max_size=40))
