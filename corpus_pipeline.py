@@ -7,7 +7,7 @@ before it kept, written to the shared folder and read again, so a lost executor
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import curriculum, huffman_ids, lsh_forest, rule_ledger, string_tiling
@@ -30,8 +30,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def keep_unleaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that contain an item of the benchmark."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = docs.select(F.struct("*").alias("row"), string_tiling.benchmark_matches(benchmark).alias("found"))
-    return found.where(F.size("found") == 0).select("row.*")
+    return string_tiling.without_leaks(docs, benchmark)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,14 +39,20 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return curriculum.in_training_order(curriculum.mix(sized)).select("row.*")
 
 
+def file_place(name: str) -> list[Column]:
+    """The task number and the part number in the name of a file that Spark wrote; as text, 100000 would come before 99999."""
+    number = lambda pattern: F.regexp_extract(name, pattern, 1).try_cast("bigint")
+    return [number(r"^part-(\d+)").alias("file_number"), number(r"-c(\d+)\.").alias("file_part")]
+
+
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Writes the token ids and returns the place, number and checksum of each document's ids as read back.
 
     The documents keep the order in which the files of ``docs`` hold them, which is the training order.
     """
     folder = fresh_folder(spark, "corpus")
-    placed = docs.select("doc_id", "text", "_metadata.file_name", "_metadata.row_index")
-    huffman_ids.write_ids(placed, folder, tokenizer_file(), order=("file_name", "row_index"))
+    placed = docs.select("doc_id", "text", *file_place("_metadata.file_name"), "_metadata.row_index")
+    huffman_ids.write_ids(placed, folder, tokenizer_file(), order=("file_number", "file_part", "row_index"))
     return huffman_ids.digests(huffman_ids.read_ids(spark, folder))
 
 
