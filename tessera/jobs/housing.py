@@ -125,7 +125,6 @@ class IncrementalCleaner:
 
     def apply(self, batch_id: int, rows: DataFrame) -> bool:
         """Merges raw ``rows`` as batch ``batch_id``; returns False if it was already applied."""
-        self.store._commits = None
         if self.store.is_committed(batch_id):
             return False
         received = self.store.table("raw")
@@ -143,7 +142,6 @@ class IncrementalCleaner:
 
     def current(self) -> DataFrame:
         """The cleaned table as of the last published batch."""
-        self.store._commits = None
         latest = self.store.table("parcels").groupBy("ParcelID").agg(F.max(_BATCH).alias(_BATCH))
         return (self.store.table("clean").join(latest, ["ParcelID", _BATCH], "left_semi")
                 .select(*self.clean_columns))

@@ -8,7 +8,8 @@ Layout under ``root``::
 A batch writes each table's new rows into its own attempt folder, and only then writes its
 commit marker. Readers use the rows of batches that have a marker, so a batch that stopped part
 way is never visible. Restarting a batch writes a new attempt; the abandoned attempt's files
-stay where they are and are never read. Nothing is deleted or overwritten, which keeps every
+stay where they are and are never read. A batch may also replace a table: readers then ignore what
+earlier batches appended to it, which keeps tables with many superseded rows quick to read. Nothing is deleted or overwritten, which keeps every
 step safe to repeat after a lost executor or a killed job. One writer per store is assumed.
 
 Rows of a table declared in ``hideable`` can be hidden by key, and shown again. Each change is a row of
@@ -38,6 +39,7 @@ _MARKER_SCHEMA = T.StructType([
         T.StructField("rows_added", T.LongType()),
     ]))),
     T.StructField("note", T.StringType()),
+    T.StructField("replaced", T.ArrayType(T.StringType())),
 ])
 
 
@@ -47,6 +49,7 @@ class Commit:
     attempt: str
     rows_added: dict[str, int]
     note: str | None
+    replaced: frozenset[str] = frozenset()
 
 
 class BatchStore:
@@ -80,7 +83,7 @@ class BatchStore:
                 if r.batch_id not in seen:
                     seen[r.batch_id] = Commit(r.batch_id, r.attempt,
                                               {t.name: t.rows_added for t in r.tables or []},
-                                              r.note)
+                                              r.note, frozenset(r.replaced or ()))
             self._commits = [seen[k] for k in sorted(seen)]
         return self._commits
 
@@ -102,10 +105,15 @@ class BatchStore:
         return (self.spark.read.schema(schema).option("recursiveFileLookup", "true")
                 .parquet(*paths))
 
+    def commits_of(self, name: str) -> list[Commit]:
+        """The published batches that hold rows of table ``name``, from the last one that replaced it."""
+        commits = self.commits()
+        start = max((at for at, c in enumerate(commits) if name in c.replaced), default=0)
+        return [c for c in commits[start:] if c.rows_added.get(name, 0) > 0]
+
     def loaded(self, name: str) -> DataFrame:
         """The published rows of table ``name``, hidden ones included."""
-        parts = [(c.batch_id, c.attempt) for c in self.commits() if c.rows_added.get(name, 0) > 0]
-        return self._read(name, parts)
+        return self._read(name, [(c.batch_id, c.attempt) for c in self.commits_of(name)])
 
     def table(self, name: str) -> DataFrame:
         """The published rows of table ``name``."""
@@ -125,7 +133,7 @@ class BatchStore:
 
     def rows_total(self, name: str) -> int:
         """Rows loaded into the published table, from the commit markers (no scan)."""
-        return sum(c.rows_added.get(name, 0) for c in self.commits())
+        return sum(c.rows_added[name] for c in self.commits_of(name))
 
     def begin(self, batch_id: int | None = None, note: str | None = None) -> "Batch":
         """Starts a batch; by default the one after the last published batch."""
@@ -142,6 +150,7 @@ class Batch:
     attempt: str
     note: str | None = None
     rows_added: dict[str, int] = field(default_factory=dict)
+    replaced: set[str] = field(default_factory=set)
     writes: int = 0
     _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
@@ -175,14 +184,18 @@ class Batch:
         self.write(f"{table}_hidden", keys.select(self.store.hideable[table], F.lit(hidden).alias("hidden"),
                                                   F.lit(self.batch_id).alias("batch_id")))
 
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Makes ``rows`` the whole content of ``table`` once the batch is published."""
+        self.write(table, rows)
+        self.replaced.add(table)
+
     def rows_total(self, name: str) -> int:
         """Rows of ``name`` loaded so far: published rows plus this batch's."""
         return self.store.rows_total(name) + self.rows_added.get(name, 0)
 
     def table(self, name: str) -> DataFrame:
         """Published rows of ``name``, hidden ones included, plus this batch's rows."""
-        parts = [(c.batch_id, c.attempt) for c in self.store.commits()
-                 if c.rows_added.get(name, 0) > 0]
+        parts = [(c.batch_id, c.attempt) for c in self.store.commits_of(name)]
         if self.rows_added.get(name, 0) > 0:
             parts.append((self.batch_id, self.attempt))
         return self.store._read(name, parts)
@@ -194,7 +207,8 @@ class Batch:
         if store.is_committed(self.batch_id):
             return
         marker = [(self.batch_id, self.attempt, dt.datetime.now(dt.timezone.utc).isoformat(),
-                   [(k, v) for k, v in sorted(self.rows_added.items())], self.note)]
+                   [(k, v) for k, v in sorted(self.rows_added.items())], self.note, sorted(self.replaced))]
         (store.spark.createDataFrame(marker, _MARKER_SCHEMA).coalesce(1).write
          .mode("errorifexists").json(f"{store.root}/commit_log/{self.batch_id}-{self.attempt}"))
-        store._commits = None
+        done = Commit(self.batch_id, self.attempt, dict(self.rows_added), self.note, frozenset(self.replaced))
+        store._commits = sorted([*store.commits(), done], key=lambda c: c.batch_id)

@@ -6,8 +6,11 @@ what a job needs, so Catalyst prunes columns and pushes filters into the Parquet
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,6 +127,27 @@ def check_schema(df: DataFrame, expected: T.StructType, what: str) -> DataFrame:
     return df
 
 
+def _layouts(spark: SparkSession, paths: list[str]) -> list[str]:
+    """One of the files for each distinct layout among them, found by a single job that reads the file footers.
+
+    Files in a store that only Spark can open count as a layout each."""
+    try:
+        fs.FileSystem.from_uri(paths[0])
+    except (pa.ArrowInvalid, OSError):
+        return paths
+
+    def read(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column(0).to_pylist()
+            opened = [fs.FileSystem.from_uri(name) for name in names]
+            layouts = [str(pq.read_schema(path, filesystem=system).remove_metadata()) for system, path in opened]
+            yield pa.RecordBatch.from_arrays([pa.array(layouts, pa.string()), pa.array(names, pa.string())], names=["layout", "path"])
+
+    files = spark.createDataFrame([(path,) for path in paths], "path string").repartition(min(len(paths), 200))
+    found = files.mapInArrow(read, "layout string, path string").groupBy("layout").agg(F.min("path").alias("path"))
+    return [row.path for row in found.collect()]
+
+
 def read_checked(spark: SparkSession, data_dir: str, name: str, expected: T.StructType) -> DataFrame:
     """Reads a table after comparing the schema of every one of its files with ``expected``.
 
@@ -131,9 +155,10 @@ def read_checked(spark: SparkSession, data_dir: str, name: str, expected: T.Stru
     stores with another type. Only file footers are read.
     """
     table = read_table(spark, data_dir, name)
-    with ThreadPoolExecutor(16) as pool:
-        for _ in pool.map(lambda path: check_schema(spark.read.parquet(path), expected, path), table.inputFiles()):
-            pass
+    files = table.inputFiles()
+    if len(files) > 1:
+        for path in _layouts(spark, files):
+            check_schema(spark.read.parquet(path), expected, path)
     return check_schema(table, expected, name)
 
 

@@ -1,32 +1,20 @@
 """Removing repeated sale records from a stream of incoming records.
 
-A streaming aggregation keeps, per business key, the record with the lowest id seen so far; a
-lower id arriving later replaces the survivor. Only keys a micro-batch changes are emitted (update
-mode) into an :class:`UpsertSink`, so the published table equals a batch deduplication of all
-records received, in any arrival order. The state holds one record per business key.
+Each micro-batch is reduced to the record with the lowest id per business key and published to an :class:`UpsertSink`, which
+picks the lowest id again over all micro-batches. So a lower id arriving later replaces the survivor, and the table equals a batch
+deduplication of all records received, in any arrival order. The query itself keeps no state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.dedupe import lowest_per_key
 from tessera.plans.housing import SALE_KEY
 from tessera.streaming.running_totals import run_to_sink
 from tessera.streaming.sinks import UpsertSink
 
-_KEY_COLUMNS = [f"key_{c}" for c in SALE_KEY]
-
-
-def lowest_id_stream(records: DataFrame) -> DataFrame:
-    """Streaming plan: per business key, the record with the lowest ``UniqueID`` so far, with
-    the key columns repeated in front (as ``key_<name>``) for the sink."""
-    cols = records.columns
-    best = records.groupBy(*[F.col(c).alias(k) for c, k in zip(SALE_KEY, _KEY_COLUMNS)]).agg(
-        F.min_by(F.struct(*cols), F.col("UniqueID")).alias("best"))
-    return best.select(*_KEY_COLUMNS, *[F.col(f"best.{c}").alias(c) for c in cols])
-
 
 def dedupe_sales_stream(spark: SparkSession, source_dir: str, schema: T.StructType, root: str,
                         max_files_per_trigger: int = 1000) -> DataFrame:
@@ -34,9 +22,6 @@ def dedupe_sales_stream(spark: SparkSession, source_dir: str, schema: T.StructTy
     record per business key, the lowest id. Calling again resumes from the checkpoint."""
     records = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
                .parquet(source_dir))
-    out_schema = T.StructType([T.StructField(k, schema[c].dataType)
-                               for c, k in zip(SALE_KEY, _KEY_COLUMNS)] + list(schema.fields))
-    sink = UpsertSink(spark, f"{root}/output", out_schema, _KEY_COLUMNS)
-    run_to_sink(spark, lowest_id_stream(records), sink, f"{root}/checkpoint", "sales_dedupe")
-    current = sink.current()
-    return current.select(*schema.fieldNames())
+    sink = UpsertSink(spark, f"{root}/output", schema, SALE_KEY, pick=lambda rows: lowest_per_key(rows, SALE_KEY, "UniqueID"))
+    run_to_sink(spark, records, sink, f"{root}/checkpoint", "sales_dedupe")
+    return sink.current()

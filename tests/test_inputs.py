@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.jobs import epidemic
 from tessera.jobs import retail
-from tessera.sources.tables import RETAIL_STAGE_SCHEMA, SchemaMismatch, read_table
+from tessera.sources.tables import RETAIL_STAGE_SCHEMA, SchemaMismatch, _layouts, read_table
 from tessera.streaming.running_totals import _updater
 
 
@@ -48,6 +48,19 @@ def test_ingest_keeps_the_latest_extract_of_a_line(spark, sf001, tmp_path):
     assert [r.quantity_ordered_new for r in retail.stage_ingest(spark, str(tmp_path)).collect()] == [2]
 
 
+def test_layouts_of_many_files_take_one_job(spark, sf001, tmp_path):
+    read_table(spark, sf001, "retail_stage").limit(400).repartition(40).write.parquet(str(tmp_path / "retail_stage.parquet"))
+    status = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("layouts", "reading file layouts")
+    try:
+        files = read_table(spark, str(tmp_path), "retail_stage").inputFiles()
+        before = len(status.getJobIdsForGroup("layouts"))
+        assert len(files) == 40 and len(_layouts(spark, files)) == 1
+        assert len(status.getJobIdsForGroup("layouts")) - before <= 4  # one query, whose stages adaptive execution runs as jobs
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 class _State:
     """Keeps a state tuple the way the streaming engine does."""
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
 from tessera.sources.tables import EPI_DEATHS_SCHEMA, HOUSING_SALES_SCHEMA
 from tessera.streaming.dedupe import dedupe_sales_stream
 from tessera.streaming.running_totals import deaths_running_totals
+from tessera.streaming.sinks import UpsertSink
 
 D = dt.date
 T = dt.datetime
@@ -59,3 +62,17 @@ def test_stream_dedupe_replaces_survivor_with_lower_id(spark, tmp_path):
           HOUSING_SALES_SCHEMA)
     assert sorted(r.UniqueID for r in
                   dedupe_sales_stream(spark, src, HOUSING_SALES_SCHEMA, root).collect()) == [1, 5, 7]
+
+
+def test_sink_replaces_its_table_by_the_current_rows(spark, tmp_path):
+    schema = StructType([StructField("k", LongType()), StructField("v", StringType())])
+    sink = UpsertSink(spark, str(tmp_path), schema, ["k"], compact_every=3)
+    for batch_id in range(5):
+        rows = spark.createDataFrame([(1, f"v{batch_id}"), (10 + batch_id, "own")], schema)
+        sink.write_batch(rows, batch_id)
+        sink.write_batch(rows, batch_id)  # a replay changes nothing
+    assert [c.batch_id for c in sink.store.commits_of("updates")] == [3, 4, 5]
+    assert sink.store.rows_total("updates") == 4 + 2 + 2
+    expected = [(1, "v4"), *((10 + i, "own") for i in range(5))]
+    for reader in (sink, UpsertSink(spark, str(tmp_path), schema, ["k"])):
+        assert sorted(tuple(r) for r in reader.current().collect()) == expected
