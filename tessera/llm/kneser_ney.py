@@ -34,8 +34,7 @@ END = np.uint64(0xE4D0E4D0E4D0E4D1)
 #: Numbers of the place before a text and of every word that training never saw; known words have larger ones.
 START, UNKNOWN = np.uint64(0), np.uint64(1)
 #: Tokens that a task counts before it hands its counts on.
-HELD_TOKENS = 1 << 21
-BLOCK_BYTES = 8 << 20
+HELD_TOKENS = 1 << 20
 
 
 def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -156,7 +155,7 @@ class KneserNey:
         return out
 
     def score(self, texts: pa.Array) -> pa.Array:
-        rows = [self._score_block(block) for block in text_blocks(texts, BLOCK_BYTES)]
+        rows = [self._score_block(block) for block in text_blocks(texts)]
         columns = [np.concatenate(column) for column in zip(*rows)] if rows else [np.zeros(0)] * 4
         types = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
         return pa.StructArray.from_arrays([pa.array(c.astype(t.to_pandas_dtype())) for c, t in zip(columns, types)],

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text that one part of a table stands for.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 OPEN_PARTS = 512
 PIECES = "part int, n int, body binary"
 _HALF = np.uint64(32)

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -46,7 +46,8 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _powers_for(length: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(1 << max(16, int(length).bit_length()))
+    """Powers for at least ``length`` values; all blocks of usual size share one table."""
+    return _powers(max(BLOCK_BYTES, 1 << (int(length) - 1).bit_length() if length else 0))
 
 
 def prefix_sums(values: np.ndarray) -> np.ndarray:
