@@ -80,6 +80,11 @@ def _terms(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return block.hashes(starts, ends, fold_case=True), owner
 
 
+def _once(function, schema: str):
+    """An Arrow function that Spark does not evaluate again for a filter on its result."""
+    return F.arrow_udf(function, schema).asNondeterministic()
+
+
 def _seeds(texts: pa.Array) -> pa.Array:
     """Per text the hashes of all its seeds, or of the whole text if it is shorter, and their width."""
     rows = []
@@ -140,7 +145,7 @@ def _shared_seeds(held, widths: list[int]) -> Column:
             rows += [np.unique(own).view(np.int64) for own in np.split(codes[order], ends)]
         return pa.array(rows, pa.list_(pa.int64()))
 
-    return F.arrow_udf(found, "array<bigint>")(F.col("text"))
+    return _once(found, "array<bigint>")(F.col("text"))
 
 
 def _covered(texts: pa.Array, items: pa.Array) -> pa.Array:
@@ -161,11 +166,12 @@ def text_key(text: str = "text") -> Column:
 def leaked_texts(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """The distinct texts that contain a benchmark item: ``text_key``, ``item_key``, ``coverage`` and ``n_tiles``.
 
+    The result is stored, so that Spark knows its size when it plans a join of the documents with it.
     Tiles of at least ``SEED`` terms that cover a share of an item hold at least a fifth of that share in seeds; pairs
     with fewer common seeds are not tiled."""
     distinct = lambda df, key: df.where("text IS NOT NULL").select(text_key().alias(key), "text").dropDuplicates([key])
     spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "benchmark-seeds")
-    items = distinct(benchmark, "item_key").select("*", F.arrow_udf(_seeds, "struct<width: int, seeds: array<bigint>>")("text").alias("s"))
+    items = distinct(benchmark, "item_key").select("*", _once(_seeds, "struct<width: int, seeds: array<bigint>>")("text").alias("s"))
     items.where("s.width > 0").select("item_key", F.col("text").alias("item"), "s.*").write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items")
     seeds = items.select("item_key", F.size("seeds").alias("n_seeds"), F.explode("seeds").alias("seed"))
@@ -179,8 +185,9 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
     pairs = (texts.select("text_key", F.explode("seeds").alias("seed")).join(seeds, "seed").groupBy("text_key", "item_key", "n_seeds")
              .agg(F.sum("times").alias("common")).where(F.col("common") >= needed))
     tiled = (pairs.select("text_key", "item_key").join(texts.select("text_key", "text"), "text_key").join(items.select("item_key", "item"), "item_key")
-             .select("text_key", "item_key", F.arrow_udf(_covered, "struct<coverage: double, n_tiles: int>")("text", "item").alias("t")))
-    return tiled.select("text_key", "item_key", "t.*").where(F.col("coverage") >= min_coverage)
+             .select("text_key", "item_key", _once(_covered, "struct<coverage: double, n_tiles: int>")("text", "item").alias("t")))
+    tiled.select("text_key", "item_key", "t.*").where(F.col("coverage") >= min_coverage).write.parquet(f"{folder}/leaked")
+    return spark.read.parquet(f"{folder}/leaked")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -193,6 +200,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item."""
-    leaked = leaked_texts(docs.select("text"), benchmark.select("text")).select("text_key").distinct()
+    leaked = leaked_texts(docs.select("text"), benchmark.select("text")).select("text_key")
     kept = docs.select(F.struct("*").alias("row"), text_key().alias("text_key")).join(leaked, "text_key", "left_anti")
     return kept.select("row.*")
