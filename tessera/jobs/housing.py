@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.plans import comparable_sales as comparables
 from tessera.plans import housing as H
 from tessera.plans import housing_market as market
 from tessera.session import fresh_folder
@@ -95,6 +96,10 @@ def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.repeat_sales_index(H.clean(_sales(spark, data_dir)))
 
 
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparables.comparable_sales(clean(spark, data_dir))
+
+
 # -- incremental cleaning ----------------------------------------------------------------------
 
 _BATCH = "batch_id"

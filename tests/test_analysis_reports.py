@@ -13,6 +13,7 @@ import pytest
 
 from tessera.jobs import epidemic, housing, retail_history
 from tessera.operators.medians import exact_medians
+from tessera.plans import comparable_sales as CS
 from tessera.plans import epidemic_panel as P
 from tessera.plans import housing_market as HM
 from tessera.plans import retail_history as RH
@@ -21,6 +22,7 @@ from tests.oracle import assert_same_rows
 REPORTS = [
     (epidemic.country_day_panel, P.COUNTRY_DAY_PANEL_SQL), (epidemic.death_delay, P.DEATH_DELAY_SQL),
     (housing.assessment_ratios, HM.ASSESSMENT_RATIOS_SQL), (housing.parcel_master, HM.PARCEL_MASTER_SQL),
+    (housing.comparable_sales, CS.COMPARABLE_SALES_SQL),
     (retail_history.customer_history, RH.CUSTOMER_HISTORY_SQL), (retail_history.products_bought_together, RH.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (retail_history.sales_as_known, RH.SALES_AS_KNOWN_SQL), (retail_history.customer_retention, RH.CUSTOMER_RETENTION_SQL)]
 
@@ -81,6 +83,31 @@ def test_repeat_sales_index_equals_plain_least_squares(spark):
     assert index([]) == {}
 
 
+def _plain_comparables(sales):
+    """(sale, rank, comparable) by comparing every two of (id, parcel, city, use, day, price, value)."""
+    found = set()
+    for sale, parcel, city, use, day, _, value in sales:
+        if city is None or value is None:
+            continue
+        near = sorted((abs(v - value), -d.toordinal(), i) for i, p, c, u, d, price, v in sales if c is not None and v is not None and price > 0
+                      and (c.strip(), u) == (city.strip(), use) and p != parcel and 1 <= (day - d).days <= 365)
+        found |= {(sale, rank, i) for rank, (_, _, i) in enumerate(near[:5], 1)}
+    return found
+
+
+@pytest.mark.parametrize("rows_per_task", [100, 2000, 500_000])
+def test_comparable_sales_equal_comparing_all(spark, rows_per_task):
+    draw = random.Random(3)
+    day = lambda: dt.date(1969, 6, 1) + dt.timedelta(days=draw.choice([0, 365, 366, draw.randrange(1100)]))
+    parcel = lambda: draw.choice(["hot", "hot", f"p{draw.randrange(40)}"])
+    sales = [(i, parcel(), draw.choice(["A", "A", " A ", "a", None]), draw.choice(["home", "home", "home", "land"]), day(),
+              draw.choice([0, 7, 9]), draw.choice([None, 50, 50, draw.randrange(200)])) for i in range(700)]
+    df = spark.createDataFrame(sales, "UniqueID bigint, ParcelID string, City string, LandUse string, SaleDate date, SalePrice bigint, TotalValue bigint")
+    found = [(r.UniqueID, r.rank, r.comparable_id) for r in CS.comparable_sales(df, rows_per_task).collect()]
+    assert len(found) == len(set(found)) and set(found) == _plain_comparables(sales)
+    assert CS.comparable_sales(df.limit(0)).collect() == []
+
+
 def test_returning_value_starts_a_new_version(spark):
     day = lambda n: dt.date(2010, 1, n)
     lines = [(1, day(1), 1, None, "A", 5), (1, day(2), 2, "x", "A", 1), (1, day(2), 3, "y", None, 1), (1, day(4), 4, "x", "B", 1), (1, day(5), 5, None, "A", 1),
