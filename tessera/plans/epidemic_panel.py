@@ -59,8 +59,10 @@ def death_delay(deaths: DataFrame) -> DataFrame:
     pairs = (weekly.select("location", "cases", coming.alias("coming")).where("cases IS NOT NULL")
              .select("location", "cases", F.posexplode("coming").alias("delay_days", "later"))
              .select("location", "delay_days", "cases", "later.deaths").where("deaths IS NOT NULL"))
+    # corr() fails on a side that never changes
+    correlation = F.try_divide(F.covar_pop("cases", "deaths"), F.stddev_pop("cases") * F.stddev_pop("deaths"))
     delays = pairs.groupBy("location", "delay_days").agg(
-        F.corr(F.col("cases").cast("double"), F.col("deaths").cast("double")).alias("correlation"), F.count(F.lit(1)).alias("n_pairs"),
+        correlation.alias("correlation"), F.count(F.lit(1)).alias("n_pairs"),
         F.sum("cases").alias("all_cases"), F.sum("deaths").alias("all_deaths"),
         ((F.min("cases") < F.max("cases")) & (F.min("deaths") < F.max("deaths"))).alias("varies"))
     usable = delays.where(F.col("varies") & (F.col("n_pairs") >= FEWEST_PAIRS))

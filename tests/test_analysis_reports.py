@@ -27,12 +27,23 @@ REPORTS = [
     (retail_history.sales_as_known, RH.SALES_AS_KNOWN_SQL), (retail_history.customer_retention, RH.CUSTOMER_RETENTION_SQL)]
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("report, sql", REPORTS, ids=[report.__name__ for report, _ in REPORTS])
 def test_report_matches_reference(spark, data_root, tables, report, sql):
     assert_same_rows(report(spark, f"{data_root}/{tables}"), f"{data_root}/{tables}", sql)
 
 
+def test_death_delay_of_counts_that_never_change(spark):
+    day = lambda n: dt.date(2021, 1, 1) + dt.timedelta(days=n)
+    cases = lambda n: 100 * (n % 30)
+    rows = [("still", day(n), 5, 0) for n in range(80)] + [("short", day(0), 1, 1)]
+    rows += [("late", day(n), cases(n), cases(n - 9) // 50 if n >= 9 else None) for n in range(90)]
+    reports = spark.createDataFrame([(place, "Europe", date, 1000, dt.datetime(2022, 1, 1), new, died) for place, date, new, died in rows],
+                                    "location string, continent string, date date, population bigint, reported_at timestamp_ntz, new_cases bigint, new_deaths bigint")
+    found = {r.location: (r.delay_days, r.fatality_percent) for r in P.death_delay(reports).collect()}
+    assert found == {"still": (None, None), "short": (None, None), "late": (9, pytest.approx(2))}
+
+
 def test_exact_medians_of_a_group_that_holds_most_rows(spark):
     draw = random.Random(2)
     rows = [("most", draw.choice([0.5, 2.0, draw.uniform(0.01, 9)])) for _ in range(5001)] + [("even", 1.0), ("even", 1e6), (None, 3.0)]
