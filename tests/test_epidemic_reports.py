@@ -36,3 +36,17 @@ CASES = [
 def test_report_matches_reference_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("report, column", [
+    (J.deaths_by_location, "total_death_count"), (J.deaths_by_continent, "total_death_count"),
+    (J.peak_infection, "infection_rate"), (J.peak_infection_matching, "infection_rate")])
+def test_rankings_start_with_the_highest_and_end_with_nulls(spark, sf001, report, column):
+    values = [row[column] for row in report(spark, sf001).collect()]
+    assert values and values == sorted(values, key=lambda v: (v is None, -(v or 0)))
+
+
+@pytest.mark.parametrize("report, columns", [(J.daily_totals, ["date"]), (J.vaccinations_running, ["location", "date"])])
+def test_daily_reports_are_in_order(spark, sf001, report, columns):
+    keys = [tuple(row[c] for c in columns) for row in report(spark, sf001).collect()]
+    assert keys and keys == sorted(keys)
