@@ -18,7 +18,7 @@ each time. All words never seen in training share one unknown type, so the proba
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,7 +33,7 @@ from tessera.session import fresh_folder
 END = np.uint64(0xE4D0E4D0E4D0E4D1)
 #: Numbers of the place before a text and of every word that training never saw; known words have larger ones.
 START, UNKNOWN = np.uint64(0), np.uint64(1)
-#: Tokens that a task counts before it hands its counts on.
+#: Tokens that a task counts before it hands its counts on, or scores at once.
 HELD_TOKENS = 1 << 20
 
 
@@ -45,6 +45,23 @@ def _tokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.repeat(np.arange(block.size), np.bincount(owner, minlength=block.size) + 1)
 
 
+def _runs(texts: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """The tokens of about ``HELD_TOKENS`` at a time: their hashes, the text of each, and the number of texts.
+
+    Each run looks into most files of the model, so it must hold many tokens."""
+    held, n_tokens, n_texts = [], 0, 0
+    for column in texts:
+        for block in text_blocks(column):
+            tokens, owner = _tokens(block)
+            held.append((tokens, owner + n_texts))
+            n_tokens, n_texts = n_tokens + len(tokens), n_texts + block.size
+            if n_tokens >= HELD_TOKENS:
+                yield *map(np.concatenate, zip(*held)), n_texts
+                held, n_tokens, n_texts = [], 0, 0
+    if held:
+        yield *map(np.concatenate, zip(*held)), n_texts
+
+
 def _before(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """The value one token earlier in the same text; zero at its start."""
     out = np.zeros_like(values)
@@ -81,10 +98,13 @@ def _after(count: np.ndarray, context: np.ndarray, discounts: np.ndarray, lower:
 
 @dataclass
 class KneserNey:
-    """The folder of the mapped tables, the totals and the discounts of a trained model."""
+    """The folder of the mapped tables, the totals and the discounts of a trained model.
+
+    The tables have ``2 ** bits`` parts, of which ``per_file`` share a file."""
 
     folder: str
     bits: int
+    per_file: int
     spread_at: int
     n_tokens: int = 0
     n_types: int = 0
@@ -94,6 +114,9 @@ class KneserNey:
     word_discounts: np.ndarray | None = None
     unseen_share: float = 1.0
 
+    def writer(self, table: str) -> arrays.TableWriter:
+        return arrays.TableWriter(f"{self.folder}/{table}", self.per_file)
+
     def parts(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes & np.uint64((1 << self.bits) - 1)).astype(np.int32)
 
@@ -104,8 +127,9 @@ class KneserNey:
     def number(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number and the training count of each distinct token."""
         numbers, counts = np.full(len(tokens), UNKNOWN), np.zeros(len(tokens), np.int64)
-        for part, known, places, held in arrays.find(f"{self.folder}/words", self.parts(tokens), tokens):
-            numbers[known] = (held["rank"][places].astype(np.uint64) << np.uint64(self.bits)) | np.uint64(part)
+        parts = self.parts(tokens)
+        for known, places, held in arrays.find(f"{self.folder}/words", parts, tokens, self.per_file):
+            numbers[known] = (held["rank"][places].astype(np.uint64) << np.uint64(self.bits)) | parts[known].astype(np.uint64)
             counts[known] = arrays.widen(held, places)
         return numbers, counts
 
@@ -113,8 +137,7 @@ class KneserNey:
         """The part for what a word has beside another one; ``spread`` more parts take a frequent word's neighbours."""
         return self.parts(chain(word, mix(other + np.uint64(1)) % (spread + 1).astype(np.uint64)))
 
-    def _score_block(self, block: TextBlock) -> list[np.ndarray]:
-        tokens, owner = _tokens(block)
+    def _score_run(self, tokens: np.ndarray, owner: np.ndarray, n_texts: int) -> list[np.ndarray]:
         types, which = np.unique(tokens, return_inverse=True)
         numbers, counts = self.number(types)
         base = np.log10((counts + 0.5) / (self.n_tokens + 0.5 * (self.n_types + 1)))
@@ -129,86 +152,69 @@ class KneserNey:
         at_start = np.concatenate([[True], owner[1:] != owner[:-1]])
         starts = np.array([column[0] for column in self._neighbours(np.array([START]))[1:]])
         after_one = np.where(at_start, starts[:, None], np.stack(contexts)[:, which[leading]])
-        pairs = arrays.lookup(f"{self.folder}/pairs", self.region(middle, spread, word), chain(middle, word))
+        pairs = arrays.lookup(f"{self.folder}/pairs", self.region(middle, spread, word), chain(middle, word), self.per_file)
         chance = _after(pairs, after_one, self.pair_discounts, single[which])
 
         region, context = self.region(middle, spread, first), chain(first, middle)
-        triples = arrays.lookup(f"{self.folder}/triples", region, chain(context, word))
+        triples = arrays.lookup(f"{self.folder}/triples", region, chain(context, word), self.per_file)
         after_two = np.zeros((4, len(word)), np.int64)
-        for _, known, places, held in arrays.find(f"{self.folder}/contexts", region, context):
-            after_two[:, known] = held["kinds"].reshape(4, -1)[:, arrays.widen(held, places)]
+        for known, places, held in arrays.find(f"{self.folder}/contexts", region, context, self.per_file):
+            kinds = arrays.widen(held, places) + held["kinds_from"][region[known] % self.per_file] // 4
+            after_two[:, known] = held["kinds"].reshape(-1, 4)[kinds].T
         chance = _after(triples, after_two, self.triple_discounts, chance)
-        per_text = lambda weights: np.bincount(owner, weights, block.size)
-        return [np.bincount(owner, minlength=block.size), per_text((counts > 0)[which]), per_text(base[which]),
+        per_text = lambda weights: np.bincount(owner, weights, n_texts)
+        return [np.bincount(owner, minlength=n_texts), per_text((counts > 0)[which]), per_text(base[which]),
                 per_text(np.log10(chance))]
 
     def _neighbours(self, numbers: np.ndarray) -> list[np.ndarray]:
         """How many words each word follows, and what its own followers' discounts need."""
         out = [np.zeros(len(numbers), np.int64) for _ in range(5)]
         parts, slots = self.slots(numbers)
-        for part, chosen in arrays.groups(parts):
-            held = arrays.load(f"{self.folder}/neighbours/{part}")
-            if held is not None:
-                chosen = chosen[slots[chosen] < len(held["0"])]
-                for name, column in enumerate(out):
-                    column[chosen] = arrays.widen(held, slots[chosen], str(name))
+        for chosen, within, held in arrays.files(f"{self.folder}/neighbours", parts, self.per_file):
+            places = slots[chosen] + held["0_from"][within]
+            inside = places < held["0_from"][within + 1]
+            for name, column in enumerate(out):
+                column[chosen[inside]] = arrays.widen(held, places[inside], str(name))
         return out
 
     def score(self, texts: pa.Array) -> pa.Array:
-        rows = [self._score_block(block) for block in text_blocks(texts)]
+        rows = [self._score_run(*run) for run in _runs([texts])]
         columns = [np.concatenate(column) for column in zip(*rows)] if rows else [np.zeros(0)] * 4
         types = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
         return pa.StructArray.from_arrays([pa.array(c.astype(t.to_pandas_dtype())) for c, t in zip(columns, types)],
                                           names=["n_tokens", "n_known", "base_score", "score"])
 
 
-def _counted(batches, columns_of, n_keys: int) -> Iterator[pa.RecordBatch]:
-    """Counts the rows that ``columns_of`` makes of each block: keys, columns that follow from them, and the part.
-
-    Hands on one record for each part and about ``HELD_TOKENS`` tokens.
-    """
-    held, size = [], 0
-
-    def flush() -> pa.RecordBatch:
-        columns = [np.concatenate(column) for column in zip(*held)]
-        order, firsts = arrays.distinct(columns[:n_keys])
-        *columns, part = (column[order[firsts]] for column in columns)
-        return arrays.pieces(part, [*columns, np.diff(np.append(firsts, len(order)))])
-
-    for batch in batches:
-        for block in text_blocks(batch.column(0)):
-            held.append(columns_of(block))
-            size += len(held[-1][0])
-            if size >= HELD_TOKENS:
-                yield flush()
-                held, size = [], 0
-    if size:
-        yield flush()
+def _counted(batches, counts_of) -> Iterator[pa.RecordBatch]:
+    """Hands on what ``counts_of`` finds in each run of tokens: the part of each distinct row, and its columns."""
+    for tokens, owner, _ in _runs(batch.column(0) for batch in batches):
+        yield arrays.pieces(*counts_of(tokens, owner))
 
 
 def _write_words(model: KneserNey, batches) -> Iterator[pa.RecordBatch]:
     """Writes each part of the word table; the more frequent a word, the smaller its number."""
+    table = model.writer("words")
     for part, columns in arrays.together(batches, 2):
         words, counts = arrays.totals(columns, 1)
         counts = counts.astype(np.int64)
         rank = np.empty(len(words), np.uint32)
         rank[np.argsort(-counts, kind="stable")] = np.arange(1, len(words) + 1)
-        arrays.save(f"{model.folder}/words/{part}", arrays.index(words) | arrays.slim(counts)
-                    | {"rank": rank, "summary": _counts_of_counts(counts)})
+        table.add(part, arrays.index(words) | arrays.slim(counts) | {"rank": rank, "summary": _counts_of_counts(counts)})
         yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32())})
+    table.flush()
 
 
 def _write_triples(model: KneserNey, batches) -> Iterator[pa.RecordBatch]:
     """Writes triples and their contexts; hands on how many different words precede each pair."""
+    triples, contexts = model.writer("triples"), model.writer("contexts")
     for part, (middle, first, last, spread, counts) in arrays.together(batches, 5):
-        order, firsts = arrays.distinct([middle, first, last])
+        order, firsts = arrays.distinct([np.unique(middle, return_inverse=True)[1], first, last])
         counts = np.add.reduceat(counts[order], firsts).astype(np.int64)
         middle, first, last, spread = (column[order[firsts]] for column in (middle, first, last, spread))
         context = chain(first, middle)
         hashes = chain(context, last)
         order = np.argsort(hashes)
-        arrays.save(f"{model.folder}/triples/{part}", arrays.index(hashes[order]) | arrays.slim(counts[order])
-                    | {"summary": _counts_of_counts(counts)})
+        triples.add(part, arrays.index(hashes[order]) | arrays.slim(counts[order]) | {"summary": _counts_of_counts(counts)})
 
         firsts = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
         sums = np.stack([np.add.reduceat(column.astype(np.uint64), firsts) for column in _sums_of(counts)])
@@ -219,32 +225,48 @@ def _write_triples(model: KneserNey, batches) -> Iterator[pa.RecordBatch]:
         common = np.argsort(-often, kind="stable")
         rank = np.empty(len(common), np.int64)
         rank[common] = np.arange(len(common))
-        arrays.save(f"{model.folder}/contexts/{part}", arrays.index(hashes[order]) | arrays.slim(rank[which][order])
-                    | {"kinds": sums[:, example[common]].astype(np.int64).ravel()})
+        contexts.add(part, arrays.index(hashes[order]) | arrays.slim(rank[which][order])
+                     | {"kinds": sums[:, example[common]].T.astype(np.int64).ravel()})
 
         order, firsts = arrays.distinct([middle, last])
         preceding = np.diff(np.append(firsts, len(order)))
         middle, last, spread = (column[order[firsts]] for column in (middle, last, spread))
         yield arrays.pieces(model.region(middle, spread, last), [middle, last, preceding])
+    triples.flush()
+    contexts.flush()
 
 
 def _write_pairs(model: KneserNey, batches) -> Iterator[pa.RecordBatch]:
-    """Writes pairs with the number of words before them; hands on what each word follows and is followed by."""
+    """Writes pairs with the number of words before them; hands on what each word follows and is followed by.
+
+    The words of several parts are added up first: each part has words of nearly all others."""
+    table, held, size = model.writer("pairs"), [], 0
+
+    def flush() -> pa.RecordBatch:
+        words = arrays.totals([np.concatenate(column) for column in zip(*held)], 1)
+        return arrays.pieces(model.parts(words[0]), words)
+
     for part, columns in arrays.together(batches, 3):
         first, last, counts = arrays.totals(columns, 2)
         counts = counts.astype(np.int64)
         hashes = chain(first, last)
         order = np.argsort(hashes)
-        arrays.save(f"{model.folder}/pairs/{part}", arrays.index(hashes[order]) | arrays.slim(counts[order])
-                    | {"summary": _counts_of_counts(counts)})
+        table.add(part, arrays.index(hashes[order]) | arrays.slim(counts[order]) | {"summary": _counts_of_counts(counts)})
         none = np.zeros(len(counts), np.int64)
-        words = arrays.totals([np.concatenate([first, last]), np.concatenate([none, none + 1]),
-                               *(np.concatenate([column.astype(np.int64), none]) for column in _sums_of(counts))], 1)
-        yield arrays.pieces(model.parts(words[0]), words)
+        held.append(arrays.totals([np.concatenate([first, last]), np.concatenate([none, none + 1]),
+                                   *(np.concatenate([column.astype(np.int64), none]) for column in _sums_of(counts))], 1))
+        size += len(held[-1][0])
+        if size >= HELD_TOKENS:
+            yield flush()
+            held, size = [], 0
+    table.flush()
+    if held:
+        yield flush()
 
 
 def _write_neighbours(model: KneserNey, batches) -> Iterator[pa.RecordBatch]:
     """Writes, by the number of a word, how many words it follows and what the discounts after it need."""
+    table = model.writer("neighbours")
     for part, columns in arrays.together(batches, 6):
         numbers, *sums = arrays.totals(columns, 1)
         slots = model.slots(numbers)[1]
@@ -253,22 +275,24 @@ def _write_neighbours(model: KneserNey, batches) -> Iterator[pa.RecordBatch]:
         stored = {"summary": _counts_of_counts(dense[0][dense[0] > 0])}
         for name, column in enumerate(dense):
             stored |= arrays.slim(column, str(name))
-        arrays.save(f"{model.folder}/neighbours/{part}", stored)
+        table.add(part, stored)
         yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32())})
+    table.flush()
 
 
 def _summary(spark: SparkSession, model: KneserNey, table: str) -> np.ndarray:
-    """The counts of counts of a table, added up over its parts."""
+    """The counts of counts of a table, added up over its files."""
     def read(batches) -> Iterator[pa.RecordBatch]:
         total = np.zeros(6, np.int64)
         for batch in batches:
-            for part in batch.column(0).to_pylist():
-                held = arrays.load(f"{model.folder}/{table}/{part}")
-                total += 0 if held is None else held["summary"]
+            for file in batch.column(0).to_pylist():
+                held = arrays.load(f"{model.folder}/{table}/{file}")
+                total += 0 if held is None else held["summary"].reshape(-1, 6).sum(axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(range(6), pa.int32()), pa.array(total)], names=["at", "n"])
 
-    parts = spark.range(0, 1 << model.bits, 1, min(1 << model.bits, 64)).select(F.col("id").cast("int"))
-    rows = parts.mapInArrow(read, "at int, n bigint").groupBy("at").agg(F.sum("n").alias("n")).orderBy("at").collect()
+    n_files = (1 << model.bits) // model.per_file
+    files = spark.range(0, n_files, 1, min(n_files, 64)).select(F.col("id").cast("int"))
+    rows = files.mapInArrow(read, "at int, n bigint").groupBy("at").agg(F.sum("n").alias("n")).orderBy("at").collect()
     return np.array([row.n for row in rows])
 
 
@@ -279,27 +303,34 @@ def train(docs: DataFrame, text: str = "text", spread_at: int = 1 << 19) -> Knes
     """
     docs = docs.select(F.col(text).alias("text"))
     spark = docs.sparkSession
-    model = KneserNey(fresh_folder(spark, "language-model"), arrays.text_bits(docs), spread_at)
+    bits = arrays.text_bits(docs)
+    model = KneserNey(fresh_folder(spark, "language-model"), bits, max((1 << bits) // arrays.MAX_FILES, 1), spread_at)
 
-    def words(block: TextBlock) -> list[np.ndarray]:
-        tokens, _ = _tokens(block)
-        return [tokens, model.parts(tokens)]
+    def words(tokens: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        types, counts = np.unique(tokens, return_counts=True)
+        return model.parts(types), [types, counts]
 
-    def triples(block: TextBlock) -> list[np.ndarray]:
-        tokens, owner = _tokens(block)
+    def triples(tokens: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         types, which = np.unique(tokens, return_inverse=True)
         numbers, counts = model.number(types)
-        last = numbers[which]
+        ascending = np.argsort(numbers)
+        place = np.empty(len(types), np.int64)  # from 1, as 0 is the place before a text; short, so that triples sort fast
+        place[ascending] = np.arange(1, len(types) + 1)
+        numbers, spreads = np.append(START, numbers[ascending]), np.append(0, counts[ascending] // spread_at)
+        last = place[which]
         middle = _before(last, owner)
         first = _before(middle, owner)
-        spread = _before(counts[which] // spread_at, owner)
-        return [middle, first, last, spread, model.region(middle, spread, first)]
+        order, firsts = arrays.distinct([middle, first, last])
+        middle, first, last = (column[order[firsts]] for column in (middle, first, last))
+        spread = spreads[middle]
+        middle, first, last = numbers[middle], numbers[first], numbers[last]
+        return model.region(middle, spread, first), [middle, first, last, spread, np.diff(np.append(firsts, len(order)))]
 
-    dealt = arrays.by_part(docs.mapInArrow(lambda batches: _counted(batches, words, 1), arrays.PIECES))
+    dealt = arrays.by_part(docs.mapInArrow(lambda batches: _counted(batches, words), arrays.PIECES), model.per_file)
     dealt.mapInArrow(lambda batches: _write_words(model, batches), "part int").agg(F.count("*")).collect()
-    dealt = arrays.by_part(docs.mapInArrow(lambda batches: _counted(batches, triples, 3), arrays.PIECES))
-    dealt = arrays.by_part(dealt.mapInArrow(lambda batches: _write_triples(model, batches), arrays.PIECES))
-    dealt = arrays.by_part(dealt.mapInArrow(lambda batches: _write_pairs(model, batches), arrays.PIECES))
+    dealt = arrays.by_part(docs.mapInArrow(lambda batches: _counted(batches, triples), arrays.PIECES), model.per_file)
+    dealt = arrays.by_part(dealt.mapInArrow(lambda batches: _write_triples(model, batches), arrays.PIECES), model.per_file)
+    dealt = arrays.by_part(dealt.mapInArrow(lambda batches: _write_pairs(model, batches), arrays.PIECES), model.per_file)
     dealt.mapInArrow(lambda batches: _write_neighbours(model, batches), "part int").agg(F.count("*")).collect()
 
     words_seen, pairs, follows = (_summary(spark, model, table) for table in ("words", "pairs", "neighbours"))

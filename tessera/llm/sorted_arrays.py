@@ -1,10 +1,13 @@
 """Counts by 64-bit hash, kept as sorted arrays in the shared folder and memory-mapped by workers.
 
-A table has many parts, one file each, so no task or worker needs it whole. A part keeps its hashes in ascending order: the
+A table has many parts, so no task or worker needs it whole. A part keeps its hashes in ascending order: the
 leading bits choose a range of about 16 entries, the next 32 bits are stored. The chance that an unknown hash
 passes for a known one is therefore 16 in 2 ** 32, whatever the size of the table.
 
-Workers map the parts that they look into and keep at most ``OPEN_PARTS`` of them open. A part in a remote store is
+The number of parts grows with the table, but consecutive parts share a file once there are more than ``MAX_FILES``. Hashes are
+looked up in all parts of a file at once, so the cost of a lookup does not grow with the number of parts.
+
+Workers map the files that they look into and keep at most ``OPEN_FILES`` of them open. A file in a remote store is
 copied to an unnamed local file for as long as it is open.
 """
 
@@ -24,7 +27,9 @@ from pyspark.sql import functions as F
 
 #: Bytes of text that one part of a table stands for.
 PART_BYTES = 8 << 20
-OPEN_PARTS = 512
+#: Files of one table, and files that a worker keeps open: those of five tables.
+MAX_FILES = 256
+OPEN_FILES = 5 * MAX_FILES
 PIECES = "part int, n int, body binary"
 _HALF = np.uint64(32)
 
@@ -35,8 +40,23 @@ def _opened(path: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(), path) if path.startswith("/") else fs.FileSystem.from_uri(path)
 
 
-def save(path: str, arrays: dict[str, np.ndarray]) -> None:
-    """Writes named arrays as one file that appears under its name in one step, so that a repeated task does no harm."""
+def _joined(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    """The arrays of several parts end to end, each with the places where its parts start; a part may be empty."""
+    kinds = {name: column.dtype for part in parts for name, column in part.items()}
+    out = {}
+    for name, kind in kinds.items():
+        nothing = np.zeros(3 if name == "ranges" else 0, kind)  # two ranges without entries
+        columns = [part.get(name, nothing) for part in parts]
+        out[f"{name}_from"] = np.cumsum([0, *map(len, columns)])
+        if name.endswith("_at"):  # places in another array
+            columns = [column + kind.type(start) for column, start in zip(columns, out[f"{name[:-3]}_from"])]
+        out[name] = np.concatenate(columns)
+    return out
+
+
+def save(path: str, *parts: dict[str, np.ndarray]) -> None:
+    """Writes the named arrays of parts as one file that appears under its name in one step, so that a repeated task does no harm."""
+    arrays = _joined(list(parts))
     whole = lambda values: pa.LargeListArray.from_arrays(pa.array([0, len(values)], pa.int64()), pa.array(values))
     batch = pa.RecordBatch.from_arrays([whole(values) for values in arrays.values()], names=list(arrays))
     system, target = _opened(path)
@@ -47,7 +67,27 @@ def save(path: str, arrays: dict[str, np.ndarray]) -> None:
     system.move(attempt, target)
 
 
-@lru_cache(maxsize=OPEN_PARTS)
+class TableWriter:
+    """Saves the parts of a table, which come in ascending order, ``per_file`` to a file."""
+
+    def __init__(self, folder: str, per_file: int):
+        self.folder, self.per_file = folder, per_file
+        self.file, self.held = None, []
+
+    def add(self, part: int, arrays: dict[str, np.ndarray]) -> None:
+        file, place = divmod(part, self.per_file)
+        if file != self.file:
+            self.flush()
+            self.file, self.held = file, [{} for _ in range(self.per_file)]
+        self.held[place] = arrays
+
+    def flush(self) -> None:
+        if self.held:
+            save(f"{self.folder}/{self.file}", *self.held)
+            self.held = []
+
+
+@lru_cache(maxsize=OPEN_FILES)
 def load(path: str) -> dict[str, np.ndarray] | None:
     """Maps the arrays of a file; None if there is no such file."""
     system, target = _opened(path)
@@ -99,13 +139,14 @@ def index(hashes: np.ndarray) -> dict[str, np.ndarray]:
     return {"ranges": ranges.astype(np.uint32), "hashes": (hashes >> np.uint64(32 - bits)).astype(np.uint32)}
 
 
-def _places(held: dict[str, np.ndarray], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the hashes a part holds, and where."""
+def _places(held: dict[str, np.ndarray], hashes: np.ndarray, within: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the hashes a file holds, and where. ``within`` tells in which of its parts to look."""
     ranges, stored = held["ranges"], held["hashes"]
-    bits = (len(ranges) - 1).bit_length() - 1
-    group = (hashes >> np.uint64(64 - bits)).astype(np.int64)
-    wanted = (hashes >> np.uint64(32 - bits)).astype(np.uint32)
-    low, end = ranges[group].astype(np.int64), ranges[group + 1].astype(np.int64)
+    bits = np.log2(np.diff(held["ranges_from"]) - 1).astype(np.uint64)[within]
+    group = (hashes >> (np.uint64(64) - bits)).astype(np.int64) + held["ranges_from"][within]
+    wanted = (hashes >> (np.uint64(32) - bits)).astype(np.uint32)
+    start = held["hashes_from"][within]
+    low, end = ranges[group] + start, ranges[group + 1] + start
     high = end.copy()
     while (searching := low < high).any():
         middle = (low + high) >> 1
@@ -118,6 +159,8 @@ def _places(held: dict[str, np.ndarray], hashes: np.ndarray) -> tuple[np.ndarray
 
 def groups(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each part number with the positions at which it stands, in ascending order."""
+    if len(parts) and parts.max() < 1 << 16:
+        parts = parts.astype(np.uint16)  # sorted in linear time
     order = np.argsort(parts, kind="stable")
     ranked = parts[order]
     edges = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1], [True]])) if len(parts) else [0]
@@ -125,26 +168,47 @@ def groups(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(ranked[start]), order[start:end]
 
 
-def find(folder: str, parts: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, dict[str, np.ndarray]]]:
-    """Looks hashes up in their parts: part number, positions of the known ones, their places, and the part's arrays."""
-    for part, chosen in groups(parts):
-        held = load(f"{folder}/{part}")
+def files(folder: str, parts: np.ndarray, per_file: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray | int, dict[str, np.ndarray]]]:
+    """The files that hold some parts: the positions of their parts, the places of these in the file, and its arrays."""
+    for file, chosen in groups(parts // per_file if per_file > 1 else parts):
+        held = load(f"{folder}/{file}")
         if held is not None:
-            known, places = _places(held, hashes[chosen])
-            yield part, chosen[known], places, held
+            yield chosen, parts[chosen] % per_file if per_file > 1 else 0, held
+
+
+def find(folder: str, parts: np.ndarray, hashes: np.ndarray, per_file: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]]:
+    """Looks hashes up in their parts: positions of the known ones, their places, and the arrays of the file."""
+    for chosen, within, held in files(folder, parts, per_file):
+        known, places = _places(held, hashes[chosen], within)
+        yield chosen[known], places, held
 
 
-def lookup(folder: str, parts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def lookup(folder: str, parts: np.ndarray, hashes: np.ndarray, per_file: int = 1) -> np.ndarray:
     """The count of each hash, 0 for an unknown one."""
     out = np.zeros(len(hashes), np.int64)
-    for _, known, places, held in find(folder, parts, hashes):
+    for known, places, held in find(folder, parts, hashes, per_file):
         out[known] = widen(held, places)
     return out
 
 
+def _packed(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """Fewer columns that sort rows alike: neighbours that fit into 64 bits together become one."""
+    out, used = [], 0
+    for column in columns:
+        bits = int(column.max()).bit_length() if len(column) else 0
+        if out and used + bits <= 64:
+            out[-1] = (out[-1] << np.uint64(bits)) | column.astype(np.uint64)
+            used += bits
+        else:
+            out.append(column.astype(np.uint64))
+            used = bits
+    return out
+
+
 def distinct(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts rows by their columns, and where in it each distinct row starts."""
-    order = np.lexsort(columns[::-1])
+    """An order that sorts rows by their columns (whole numbers from 0), and where in it each distinct row starts."""
+    columns = _packed(columns)
+    order = np.argsort(columns[0]) if len(columns) == 1 else np.lexsort(columns[::-1])
     new = np.zeros(len(order), bool)
     new[:1] = True
     for column in columns:
@@ -197,6 +261,6 @@ def together(batches: Iterable[pa.RecordBatch], n_columns: int) -> Iterator[tupl
         yield current, list(np.concatenate(held, axis=1))
 
 
-def by_part(dealt: DataFrame) -> DataFrame:
-    """Brings the pieces of each part together in one task."""
-    return dealt.repartition("part").sortWithinPartitions("part")
+def by_part(dealt: DataFrame, per_file: int = 1) -> DataFrame:
+    """Brings the pieces of each part, and the parts of each file, together in one task."""
+    return dealt.repartition(F.floor(F.col("part") / per_file)).sortWithinPartitions("part")

@@ -217,6 +217,20 @@ def test_language_model_equals_plain_kneser_ney(spark, monkeypatch):
     np.testing.assert_allclose([(r.score, r.base_score) for r in rows], _plain_kneser_ney(train, texts), rtol=1e-9)
 
 
+def test_language_model_parts_share_files(spark, monkeypatch):
+    monkeypatch.setattr(sorted_arrays, "PART_BYTES", 100)
+    monkeypatch.setattr(sorted_arrays, "MAX_FILES", 4)
+    draw = random.Random(13)
+    train = [" ".join(f"w{int(draw.paretovariate(0.7)) % 90}" for _ in range(40)) for _ in range(120)]
+    texts = train[:10] + [" ".join(reversed(text.split())) for text in train[:10]] + [None, "never seen"]
+    model = kneser_ney.train(_docs(spark, train), spread_at=30)
+    assert model.bits > 6
+    for table in ("words", "triples", "contexts", "pairs", "neighbours"):
+        assert 1 <= len(os.listdir(f"{model.folder.removeprefix('file:')}/{table}")) <= 4
+    rows = [r.s for r in _docs(spark, texts).select(kneser_ney.score(model).alias("s")).collect()]
+    np.testing.assert_allclose([(r.score, r.base_score) for r in rows], _plain_kneser_ney(train, texts), rtol=1e-9)
+
+
 def test_many_parts_keep_few_files_open(tmp_path, monkeypatch):
     monkeypatch.setattr(sorted_arrays, "load", functools.lru_cache(maxsize=50)(sorted_arrays.load.__wrapped__))
     hashes = np.sort(np.random.default_rng(1).integers(0, 2**64, 200, np.uint64))
