@@ -129,6 +129,13 @@ def test_returning_value_starts_a_new_version(spark):
         (1, "A", 2, 3, 2, 2), (2, "B", 4, 5, 2, 2), (3, "A", 6, None, 2, 2)]
 
 
+def test_baskets_prepare_only_their_columns(spark, data_root, monkeypatch):
+    prepare, prepared = retail_history.prepare_current_lines, []
+    monkeypatch.setattr(retail_history, "prepare_current_lines", lambda raw: prepared.append(set(raw.columns)) or prepare(raw))
+    retail_history.products_bought_together(spark, f"{data_root}/sf0.001")
+    assert prepared == [{"row_id", "extracted_at", "order_id", "product_name"}]
+
+
 def test_repeated_product_counts_once_per_basket(spark):
     lines = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "a"), (3, "b"), (3, "é"), (3, "a"), (4, None), (5, "z")], "order_id bigint, product_name string")
     rows = {(r.product_a, r.product_b): (r.n_orders, r.n_a, r.n_b, r.lift) for r in RH.products_bought_together(lines).collect()}
