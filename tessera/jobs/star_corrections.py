@@ -54,8 +54,7 @@ def audited_load(stage: DataFrame, model_root: str, star_root: str) -> DataFrame
     model, star = R.build_warehouse(spark, stage, model_root, star_root)
     save_table(C.rejected_lines(stage), REJECTED_TABLE, fresh_folder(spark, "rejected-lines"))
     hide_restated(stage, model, star)
-    current = R.latest_per_key(stage, ["row_id"], "extracted_at")
-    balance = save_table(C.monthly_balance(current, star.table("dw_data"), star.table("dw_period")), BALANCE_TABLE,
+    balance = save_table(C.monthly_balance(C.current_lines(stage), star.table("dw_data"), star.table("dw_period")), BALANCE_TABLE,
                          fresh_folder(spark, "monthly-balance"))
     wrong = C.unbalanced(balance).limit(1).collect()
     if wrong:

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.plans import retail_model as M
+from tessera.operators.dedupe import latest_per_key
 from tessera.plans.retail_star import FACT_COLUMNS, STAR_CTES, fact_rows
+from tessera.session import written_down
 
 #: A stage row must hold a value in each of these columns to become a fact row.
 REQUIRED_COLUMNS = ["order_priority", "customer_name", "ship_mode", "customer_segment", "product_category",
@@ -38,16 +40,23 @@ def rejected_lines(stage: DataFrame) -> DataFrame:
             .agg(*[F.first(c).alias(c) for c in ("order_id", "sales", "profit")], F.first(missing).alias("missing_columns")))
 
 
+def current_lines(stage: DataFrame) -> DataFrame:
+    """The latest extract of every line. Only lines with several stage rows are compared, so the others aren't shuffled."""
+    repeated = written_down(stage.groupBy("row_id").count().where("count > 1").select("row_id"), "repeated-lines")
+    several = latest_per_key(stage.join(repeated, "row_id", "left_semi"), ["row_id"], "extracted_at")
+    return stage.join(repeated, "row_id", "left_anti").unionByName(several)
+
+
 def fact_origins(stage: DataFrame, model, star) -> DataFrame:
     """The fact rows that stem from orders with a superseded extract.
 
     ``superseded`` tells whether all stage rows behind a fact row were superseded by a later extract of their line. Only
     those orders are resolved again: equal fact rows belong to one order."""
     latest = stage.groupBy("row_id").agg(F.max("extracted_at").alias("latest_at"), F.min("extracted_at").alias("first_at"))
-    restated = latest.where("first_at < latest_at")
-    orders = (stage.select("row_id", "order_id", "extracted_at").join(restated, "row_id")
-              .where("extracted_at < latest_at").select("order_id").distinct())
-    marked = (stage.join(orders, "order_id", "left_semi").join(restated.select("row_id", "latest_at"), "row_id", "left")
+    restated = written_down(latest.where("first_at < latest_at").select("row_id", "latest_at"), "restated-lines")
+    orders = written_down(stage.select("row_id", "order_id", "extracted_at").join(restated, "row_id")
+                          .where("extracted_at < latest_at").select("order_id").distinct(), "restated-orders")
+    marked = (stage.join(orders, "order_id", "left_semi").join(restated, "row_id", "left")
               .withColumn("superseded", F.coalesce(F.col("extracted_at") < F.col("latest_at"), F.lit(False))))
     items = M.order_items(marked, model, carried=("superseded",))
     source = lambda name: items if name == "order_item" else model(name)
@@ -62,7 +71,9 @@ def _same_fact(left: str, right: str):
 
 def keyed_origins(origins: DataFrame, facts: DataFrame) -> DataFrame:
     """The loaded fact rows among the origins: their columns and ``superseded``."""
-    return facts.alias("f").join(origins.alias("o"), _same_fact("f", "o")).select("f.*", "o.superseded")
+    origins = written_down(origins, "origins")
+    orders = written_down(origins.select("order_id_nr").distinct(), "origin-orders")
+    return facts.join(orders, "order_id_nr", "left_semi").select(*facts.columns).alias("f").join(origins.alias("o"), _same_fact("f", "o")).select("f.*", "o.superseded")
 
 
 def monthly_balance(current: DataFrame, facts: DataFrame, periods: DataFrame) -> DataFrame:

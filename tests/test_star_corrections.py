@@ -62,3 +62,9 @@ def test_every_month_balances_and_a_lost_line_is_noticed(spark, sf001, tmp_path)
     assert C.unbalanced(balance.withColumn("fact_lines", F.col("fact_lines") + F.when(F.col("month") == "2010-03-01", 1).otherwise(0))).count() == 1
     repeated = J.audited_load(stage, f"{tmp_path}/model", f"{tmp_path}/star")
     assert sorted(map(str, repeated.collect())) == sorted(map(str, rows))
+
+
+def test_current_lines_are_the_latest_extracts(spark):
+    rows = [(1, "2024-01-01", "kept"), (2, "2024-01-01", "old"), (2, "2024-02-01", "new"), (3, "2024-01-01", "copy"), (3, "2024-01-01", "copy")]
+    found = C.current_lines(spark.createDataFrame(rows, "row_id bigint, extracted_at string, value string"))
+    assert sorted((r.row_id, r.value) for r in found.collect()) == [(1, "kept"), (2, "new"), (3, "copy")]
