@@ -181,3 +181,17 @@ def test_batch_compares_only_rows_that_share_its_values(spark, tmp_path):
         assert load_keyed(batch, "t", new, "id", ["owner", "item"], compare_by="owner") == added
         batch.commit()
     assert sorted(r.id for r in store.table("t").collect()) == [1, 2, 3, 4, 5]
+
+
+def test_lines_are_shuffled_once_to_find_their_keys(spark, sf001, tmp_path):
+    stage, store = R.stage(spark, sf001), R.model_store(spark, f"{tmp_path}/model")
+    R.load_model_batch(store, stage)
+    plan = M.order_items(stage, store.table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 2  # the lines and the orders
+
+
+def test_small_loads_share_the_distinct_values_of_the_stage(spark):
+    stage = spark.createDataFrame([("high", "air", 1), ("high", "air", 2), (None, "air", 3)], "order_priority string, ship_mode string, row_id bigint")
+    sources = M.load_sources(stage, ["priority", "ship_mode", "order"])
+    assert sources["order"] is stage and sources["priority"] is sources["ship_mode"]
+    assert {tuple(r) for r in sources["priority"].collect()} == {("high", "air"), (None, "air")} and sources["priority"].count() == 2
