@@ -12,6 +12,8 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Pieces that a worker remembers before it starts afresh.
@@ -19,6 +21,13 @@ MAX_PIECES = 1_000_000
 _UNEVEN = re.compile(r"\s\s|^\s")
 
 
+def _is_uneven(text: str) -> bool:
+    """Whether the text begins with white space or has two such characters in a row.
+
+    Splitting and joining again proves most texts even in a fraction of the time that the pattern takes."""
+    return " ".join(text.split()) != text.replace("\n", " ") and bool(_UNEVEN.search(text))
+
+
 class _Rows(dict):
     """Row number of each piece; an unknown piece gets the next number and is noted as new."""
 
@@ -58,7 +67,7 @@ class PieceEncoder:
             return
         spelled = [piece if piece[:1] == "\n" else " " + piece for piece in pieces]
         ids = np.concatenate(self._encode(["".join(spelled[i : i + 2000]) for i in range(0, len(spelled), 2000)]))
-        ends = np.cumsum([len(piece.encode()) for piece in spelled])
+        ends = np.cumsum(pc.binary_length(pa.array(spelled, pa.large_string())).to_numpy())
         cuts = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1
         self.starts = np.concatenate([self.starts, cuts + len(self.ids)])
         self.ids = np.concatenate([self.ids, ids])
@@ -67,7 +76,7 @@ class PieceEncoder:
         """The token ids of each text."""
         if len(self.rows) > MAX_PIECES:
             self._reset()
-        whole = [i for i, text in enumerate(texts) if _UNEVEN.search(text)]
+        whole = [i for i, text in enumerate(texts) if _is_uneven(text)]
         out: dict[int, np.ndarray] = dict(zip(whole, self._encode([texts[i] for i in whole])))
         rows: dict[int, np.ndarray] = {}
         for i, text in enumerate(texts):
